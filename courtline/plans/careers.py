@@ -15,9 +15,17 @@ from courtline.plans.sqlparts import TYPED_LINES_CTE, exact_mean_sql, lenient_in
 from courtline.sources.raw import read_table
 
 
-def typed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The legacy lines typed as the box-score table."""
-    return type_box_lines(read_table(spark, root, "box_lines"))
+def typed_lines(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """The legacy lines typed as the box-score table.
+
+    With ``name``, only lines of that exact name are read.  Typing keeps any
+    non-empty name as given, so the filter is applied to the raw column, where
+    Parquet can skip row groups with it.
+    """
+    raw = read_table(spark, root, "box_lines")
+    if name is not None:
+        raw = raw.where(F.col("player_name") == name)
+    return type_box_lines(raw)
 
 
 def most_listed_name(lines: DataFrame) -> str | None:
@@ -34,8 +42,8 @@ def career_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def career_points_for_name(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     """Career points of one exact name; by default the most listed name."""
-    lines = typed_lines(spark, root)
-    return careers.career_points_for_name(lines, name if name is not None else most_listed_name(lines))
+    name = name if name is not None else most_listed_name(typed_lines(spark, root))
+    return careers.career_points_for_name(typed_lines(spark, root, name), name)
 
 
 def career_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +80,8 @@ def single_game_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def player_game_log(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     """Every line of one exact name in game order; by default the most listed name."""
-    lines = typed_lines(spark, root)
-    return careers.player_game_log(lines, name if name is not None else most_listed_name(lines))
+    name = name if name is not None else most_listed_name(typed_lines(spark, root))
+    return careers.player_game_log(typed_lines(spark, root, name), name)
 
 
 def career_totals_by_id(spark: SparkSession, root: str) -> DataFrame:
