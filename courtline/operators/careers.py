@@ -77,6 +77,16 @@ def threshold_game_counts(lines: DataFrame, thresholds: dict[str, int] | None =
             .orderBy(F.desc("count"), F.asc(key)))
 
 
+def double_figure_games(lines: DataFrame, stats=("pts", "reb", "ast", "stl", "blk"), at_least: int = 2,
+                        key: str = "player_name", floor: int = 10) -> DataFrame:
+    """Games with ``at_least`` of the stats at ``floor`` or more, per key (double-doubles by default)."""
+    _require_numeric(lines, stats)
+    hits = reduce(lambda a, b: a + b,
+                  [F.when(F.col(s) >= floor, 1).otherwise(0) for s in stats])
+    return (lines.where(hits >= at_least).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.desc("count"), F.asc(key)))
+
+
 def rank_within_game(lines: DataFrame, stat: str = "pts", game: str = "game_id") -> DataFrame:
     """Dense rank of every line by ``stat`` within its game, highest first, nulls last.
 

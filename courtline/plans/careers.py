@@ -56,6 +56,11 @@ def threshold_game_counts(spark: SparkSession, root: str) -> DataFrame:
     return careers.threshold_game_counts(typed_lines(spark, root))
 
 
+def double_doubles(spark: SparkSession, root: str) -> DataFrame:
+    """Games with two or more of points, rebounds, assists, steals and blocks at ten or more, per name."""
+    return careers.double_figure_games(typed_lines(spark, root))
+
+
 def rank_within_game(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its dense points rank inside its game."""
     ranked = careers.rank_within_game(typed_lines(spark, root))
@@ -140,6 +145,13 @@ THRESHOLD_GAME_COUNTS_SQL = f"""{_W}
 SELECT player_name, count(*) AS count FROM typed_lines
 WHERE pts > 9 AND reb > 9 AND ast > 9 GROUP BY player_name ORDER BY count DESC, player_name"""
 
+DOUBLE_DOUBLES_SQL = f"""{_W}
+SELECT player_name, count(*) AS count FROM typed_lines
+WHERE (CASE WHEN pts >= 10 THEN 1 ELSE 0 END) + (CASE WHEN reb >= 10 THEN 1 ELSE 0 END)
+    + (CASE WHEN ast >= 10 THEN 1 ELSE 0 END) + (CASE WHEN stl >= 10 THEN 1 ELSE 0 END)
+    + (CASE WHEN blk >= 10 THEN 1 ELSE 0 END) >= 2
+GROUP BY player_name ORDER BY count DESC, player_name"""
+
 _RANKED = """ranked AS (
   SELECT game_id, player_id, player_name, pts,
     CAST(dense_rank() OVER (PARTITION BY game_id ORDER BY pts DESC NULLS LAST) AS INTEGER) AS rank

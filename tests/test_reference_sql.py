@@ -12,6 +12,7 @@ CASES = {
     "career_points_for_name": (careers.career_points_for_name, careers.CAREER_POINTS_FOR_NAME_SQL),
     "career_averages": (careers.career_averages, careers.CAREER_AVERAGES_SQL),
     "threshold_game_counts": (careers.threshold_game_counts, careers.THRESHOLD_GAME_COUNTS_SQL),
+    "double_doubles": (careers.double_doubles, careers.DOUBLE_DOUBLES_SQL),
     "rank_within_game": (careers.rank_within_game, careers.RANK_WITHIN_GAME_SQL),
     "top_ranks_per_game": (careers.top_ranks_per_game, careers.TOP_RANKS_PER_GAME_SQL),
     "top_rank_counts": (careers.top_rank_counts, careers.TOP_RANK_COUNTS_SQL),
