@@ -24,10 +24,10 @@ def lenient_int(c) -> Column:
     ``"12.0"`` gives 12, ``"-3.9"`` gives -3, ``".5"`` gives 0 and ``" 7 "`` gives 7.
     """
     text = F.trim(_col(c).cast("string"))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(_NUMBER_TEXT), whole.try_cast("int"))
+    # One pattern test validates the text; the integer part is then a plain split.
+    whole = F.substring_index(text, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(text.rlike(_NUMBER_TEXT), value)
 
 
 def lenient_decimal(c, precision: int = 10, scale: int = 5) -> Column:

@@ -18,15 +18,18 @@ REJECT_REASONS = ("unparsable", "no_team_stats", "no_player_stats")
 ALL_STAR_CODES = ("WST", "EST")
 
 
-def current_game_documents(files: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
-    """Latest version of each finished ``.json`` document, optionally within a season range."""
+def current_game_documents(files: DataFrame, first: int | None = None, last: int | None = None,
+                           seasons=None) -> DataFrame:
+    """Latest version of each finished ``.json`` document, optionally within a season range
+    or set; the season is read from the key, so the filter runs before any shuffle."""
     docs = files.select("path", "stored_at", "body").where(is_game_json("path"))
-    if first is not None or last is not None:
-        season = season_from_path("path")
-        if first is not None:
-            docs = docs.where(season >= first)
-        if last is not None:
-            docs = docs.where(season <= last)
+    season = season_from_path("path")
+    if first is not None:
+        docs = docs.where(season >= first)
+    if last is not None:
+        docs = docs.where(season <= last)
+    if seasons is not None:
+        docs = docs.where(season.isin(list(seasons)))
     return latest_versions(docs, "path")
 
 

@@ -13,7 +13,7 @@ from courtline.plans.sqlparts import TYPED_LINES_CTE, lenient_int_sql
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES
 from courtline.sources.csv import read_bio_csv, write_bio_csv
 from courtline.sources.raw import read_table
-from courtline.sources.seasons import write_seasons
+from courtline.sources.seasons import cluster_by_season, write_seasons
 from courtline.workspace import new_work_dir
 
 DEFAULT_FIRST, DEFAULT_LAST = 1996, 2018
@@ -46,7 +46,7 @@ def build_player_bios_into(spark: SparkSession, root: str, out: str, first: int
     if drop_nameless:
         entries = bios.drop_nameless(entries)
     table = (bios.bio_table(entries)
-             .repartitionByRange("season", F.col("player_id").asc_nulls_last())
+             .repartitionByRange(F.col("season"), F.col("player_id").asc_nulls_last())
              .sortWithinPartitions("season", F.col("player_id").asc_nulls_last()))
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(table, f"{out}/player_bios", mode="replace", seasons=span)
@@ -75,7 +75,7 @@ def upsert_player_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Merge all listing versions into a per-(player, season) table; the newest version wins."""
     table = new_work_dir(spark, "player-seasons")
     merged = bios.merge_player_seasons(None, player_season_updates(spark, root))
-    merged.write.partitionBy("season").parquet(table)
+    cluster_by_season(merged, "player_id").write.partitionBy("season").parquet(table)
     return spark.read.parquet(table).select("player_id", "season", "games_played", "pts", "stored_at")
 
 

@@ -20,7 +20,7 @@ from courtline.schemas import BOX_NAMES
 from courtline.sources.archive import archive_payloads, publish_dataset as publish_table, read_archive
 from courtline.sources.csv import read_box_csv, write_box_csv
 from courtline.sources.raw import read_table
-from courtline.sources.seasons import write_seasons
+from courtline.sources.seasons import cluster_by_season, write_seasons
 from courtline.workspace import new_work_dir
 
 DEFAULT_FIRST, DEFAULT_LAST = 1996, 2018
@@ -35,11 +35,14 @@ def latest_game_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, root: str, first: int | None = None,
-                     last: int | None = None, home_first: bool = True) -> DataFrame:
-    """Current game documents decoded and judged, materialised once in a work table."""
+                     last: int | None = None, home_first: bool = True, seasons=None) -> DataFrame:
+    """Current game documents decoded and judged, materialised once in a work table.
+
+    Season bounds and sets are applied to the archive keys before any decoding.
+    """
     files = read_table(spark, root, "game_files")
-    judged = games.judge_games(games.decode_games(games.current_game_documents(files, first, last)),
-                               home_first)
+    docs = games.current_game_documents(files, first, last, seasons)
+    judged = games.judge_games(games.decode_games(docs), home_first)
     path = new_work_dir(spark, "judged-games")
     judged.write.parquet(path)
     return spark.read.parquet(path)
@@ -58,7 +61,8 @@ def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int |
                                           & (F.size("players") > 0))
                .select("season").distinct().collect()]
     span = range(first, last + 1) if first is not None and last is not None else None
-    write_seasons(lines, f"{out}/box_scores", mode="replace", seasons=span, present=present)
+    write_seasons(lines, f"{out}/box_scores", mode="replace", seasons=span, present=present,
+                  cluster=["game_id"])
     games.game_rejects(judged).write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/box_scores").select(*BOX_NAMES, "season")
 
@@ -113,7 +117,7 @@ def season_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def import_box_lines_into(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Type the legacy lines and write them as a season-partitioned table at ``path``."""
-    lines = typed_lines(spark, root)
+    lines = cluster_by_season(typed_lines(spark, root), "game_id")
     lines.write.mode("overwrite").partitionBy("season").parquet(path)
     return spark.read.parquet(path).select(*BOX_NAMES, "season")
 
@@ -126,7 +130,7 @@ def import_box_lines(spark: SparkSession, root: str) -> DataFrame:
 def box_history(spark: SparkSession, root: str) -> DataFrame:
     """Archive-built lines and legacy lines in one season-partitioned table."""
     work = new_work_dir(spark, "box-history")
-    history = built_lines(spark, root).unionByName(typed_lines(spark, root))
+    history = cluster_by_season(built_lines(spark, root).unionByName(typed_lines(spark, root)), "game_id")
     history.write.partitionBy("season").parquet(f"{work}/history")
     return spark.read.parquet(f"{work}/history").select("season", "game_id", "player_id", "pts")
 
@@ -141,13 +145,12 @@ def rebuild_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     chosen = sorted(set(seasons) if seasons is not None else range(DEFAULT_FIRST, DEFAULT_LAST + 1))
     work = new_work_dir(spark, "rebuild")
     import_box_lines_into(spark, root, f"{work}/box_scores")
-    judged = judged_documents(spark, root)
-    judged = judged.where(F.col("season").isin(chosen))
+    judged = judged_documents(spark, root, seasons=chosen)
     present = [r[0] for r in judged.where(F.col("reason").isNull() & F.col("all_star").isNull()
                                           & (F.size("players") > 0))
                .select("season").distinct().collect()]
     write_seasons(games.player_lines(judged), f"{work}/box_scores", mode="replace",
-                  seasons=chosen, present=present)
+                  seasons=chosen, present=present, cluster=["game_id"])
     return spark.read.parquet(f"{work}/box_scores").select("season", "game_id", "player_id", "pts")
 
 

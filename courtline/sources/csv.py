@@ -36,7 +36,8 @@ def write_box_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     With ``overwrite`` only the seasons present in ``table`` are replaced.
     """
-    out = table.select(*[F.col(c).cast("string") for c in BOX_NAMES], "season")
+    out = (table.select(*[F.col(c).cast("string") for c in BOX_NAMES], "season")
+           .repartitionByRange("season", "game_id"))
     _writer(out).mode(mode).partitionBy("season").csv(path)
 
 

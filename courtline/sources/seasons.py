@@ -23,6 +23,16 @@ def read_seasons(spark: SparkSession, path: str, seasons: Iterable[int] | None =
     return df
 
 
+def cluster_by_season(df: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition rows by season and the given keys before a season-partitioned write.
+
+    Each write task then covers a contiguous key range, so a season becomes a
+    few large files instead of one small file per task, and a big season is
+    still split across tasks.
+    """
+    return df.repartitionByRange(F.col("season"), *[F.col(k) for k in keys])
+
+
 def _season_exists(spark: SparkSession, path: str, season: int) -> bool:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(f"{path}/season={season}")
@@ -36,6 +46,7 @@ def write_seasons(
     mode: str = "error",
     seasons: Iterable[int] | None = None,
     present: Iterable[int] | None = None,
+    cluster: Iterable[str] | None = None,
 ) -> list[int]:
     """Write ``df`` partitioned by season and return the seasons that received rows.
 
@@ -43,12 +54,15 @@ def write_seasons(
     mode ``append``: add rows to whatever is there.
     mode ``replace``: replace the seasons in ``df`` and in ``seasons``; every other
     season stays untouched.  Named seasons that get no rows are emptied.
+    ``cluster`` names keys to range-partition by (after season) before writing.
 
     Unless the caller already knows which seasons hold rows (``present``), the rows
     are first written once to a staging table in the shared work folder, so the
     plan runs once and a lost executor only reruns its own tasks.
     """
     spark = df.sparkSession
+    if cluster is not None:
+        df = cluster_by_season(df, *cluster)
     if present is None:
         staging = new_work_dir(spark, "stage")
         df.write.partitionBy("season").parquet(staging)

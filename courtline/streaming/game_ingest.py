@@ -51,11 +51,17 @@ class GameIngest:
         df = spark.read.parquet(self.judged_path)
         return df if before is None else df.where(F.col("batch_id") < before)
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        """The judged rows of the latest version of every path taken so far."""
+    def current(self, spark: SparkSession, seasons=None) -> DataFrame | None:
+        """The judged rows of the latest version of every path taken so far.
+
+        A season list is applied before resolving versions; the season is a
+        function of the path, so this is exact.
+        """
         judged = self._judged(spark)
         if judged is None:
             return None
+        if seasons is not None:
+            judged = judged.where(F.col("season").isin(list(seasons)))
         newest = judged.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
         return judged.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
 
@@ -77,12 +83,12 @@ class GameIngest:
 
     def publish(self, spark: SparkSession, seasons) -> None:
         """Rewrite the given seasons of the box table from the resolved log."""
-        current = self.current(spark).where(F.col("season").isin(list(seasons)))
+        current = self.current(spark, seasons)
         present = [r[0] for r in current.where(F.col("reason").isNull() & F.col("all_star").isNull()
                                                & (F.size("players") > 0))
                    .select("season").distinct().collect()]
         write_seasons(games.player_lines(current), self.table_path, mode="replace",
-                      seasons=seasons, present=present)
+                      seasons=seasons, present=present, cluster=["game_id"])
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self.process_batch)
