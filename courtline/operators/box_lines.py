@@ -9,6 +9,15 @@ from courtline.functions.casts import lenient_boolean, lenient_int, null_if_empt
 from courtline.schemas import BOX_COLUMNS
 
 
+# Columns kept as text in the typed table by default; full typing reads them as integers.
+TEXT_COUNTS = ("min", "fga", "team_id", "plus_minus")
+
+
+def full_types(table: DataFrame) -> DataFrame:
+    """Cast the four text count columns of a typed box table with the lenient integer rule."""
+    return table.select(*[lenient_int(c).alias(c) if c in TEXT_COUNTS else F.col(c) for c in table.columns])
+
+
 def type_box_lines(text: DataFrame) -> DataFrame:
     """Cast 23 text fields (plus season) to the typed box-score table.
 

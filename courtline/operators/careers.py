@@ -29,6 +29,23 @@ def _require_numeric(df: DataFrame, stats) -> None:
         raise TypeError(f"stats must be numeric, got {[(s, kinds[s]) for s in text]}")
 
 
+def filter_player(lines: DataFrame, name: str) -> DataFrame:
+    """Lines of one exact, case-sensitive name."""
+    return lines.where(F.col("player_name") == name)
+
+
+def stat_thresholds(thresholds: dict[str, int]) -> Column:
+    """AND of strict lower bounds; a null stat fails."""
+    return reduce(lambda a, b: a & b,
+                  [F.coalesce(F.col(s) > bound, F.lit(False)) for s, bound in thresholds.items()])
+
+
+def leaderboard(df: DataFrame, metric: str, key: str = "player_name", limit: int | None = None) -> DataFrame:
+    """Sort by a metric, highest first (nulls last), ties by key; optionally keep the top rows."""
+    out = df.orderBy(F.desc_nulls_last(metric), F.asc(key))
+    return out.limit(limit) if limit is not None else out
+
+
 def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     """Mean of integers rounded half up (away from zero) to ``places``, in exact arithmetic.
 
@@ -52,15 +69,14 @@ def career_totals(lines: DataFrame, key: str = "player_name", stats=COUNTING_STA
 def career_points_for_name(lines: DataFrame, name: str, stat: str = "pts") -> DataFrame:
     """Career total of one stat for one exact name; no row if the name never appears."""
     _require_numeric(lines, [stat])
-    return (lines.where(F.col("player_name") == name)
-            .groupBy("player_name").agg(F.sum(stat).cast("bigint").alias(stat)))
+    return filter_player(lines, name).groupBy("player_name").agg(F.sum(stat).cast("bigint").alias(stat))
 
 
 def career_averages(lines: DataFrame, stat: str = "reb", key: str = "player_name") -> DataFrame:
     """Per-game mean of a stat per key, rounded to two places, as a leaderboard."""
     _require_numeric(lines, [stat])
     avg = exact_mean(F.sum(stat), F.count(stat)).alias("avg")
-    return lines.groupBy(key).agg(avg).orderBy(F.desc_nulls_last("avg"), F.asc(key))
+    return leaderboard(lines.groupBy(key).agg(avg), "avg", key)
 
 
 def threshold_game_counts(lines: DataFrame, thresholds: dict[str, int] | None = None,
@@ -71,10 +87,8 @@ def threshold_game_counts(lines: DataFrame, thresholds: dict[str, int] | None =
     """
     thresholds = thresholds or {"pts": 9, "reb": 9, "ast": 9}
     _require_numeric(lines, thresholds)
-    passes = reduce(lambda a, b: a & b,
-                    [F.coalesce(F.col(s) > bound, F.lit(False)) for s, bound in thresholds.items()])
-    return (lines.where(passes).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc(key)))
+    counts = lines.where(stat_thresholds(thresholds)).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return leaderboard(counts, "count", key)
 
 
 def double_figure_games(lines: DataFrame, stats=("pts", "reb", "ast", "stl", "blk"), at_least: int = 2,
@@ -83,8 +97,8 @@ def double_figure_games(lines: DataFrame, stats=("pts", "reb", "ast", "stl", "bl
     _require_numeric(lines, stats)
     hits = reduce(lambda a, b: a + b,
                   [F.when(F.col(s) >= floor, 1).otherwise(0) for s in stats])
-    return (lines.where(hits >= at_least).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc(key)))
+    return leaderboard(lines.where(hits >= at_least).groupBy(key).agg(F.count(F.lit(1)).alias("count")),
+                       "count", key)
 
 
 def rank_within_game(lines: DataFrame, stat: str = "pts", game: str = "game_id") -> DataFrame:
@@ -115,8 +129,8 @@ def top_ranks_per_game(lines: DataFrame, n: int = 2, stat: str = "pts", game: st
 
 def top_rank_counts(lines: DataFrame, n: int = 2, stat: str = "pts", key: str = "player_name") -> DataFrame:
     """How often each key reached rank ``n`` or better in a game, as a leaderboard."""
-    return (top_ranks_per_game(lines, n, stat).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc(key)))
+    counts = top_ranks_per_game(lines, n, stat).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return leaderboard(counts, "count", key)
 
 
 def single_game_leaders(lines: DataFrame, stat: str = "pts", k: int = 10) -> DataFrame:
@@ -128,7 +142,7 @@ def single_game_leaders(lines: DataFrame, stat: str = "pts", k: int = 10) -> Dat
 
 def player_game_log(lines: DataFrame, name: str) -> DataFrame:
     """Every line of one exact name with the main stats, in season and game order."""
-    return (lines.where(F.col("player_name") == name)
+    return (filter_player(lines, name)
             .select("season", "game_id", "player_name", "team_abbreviation", *STAT_LINE)
             .orderBy("season", "game_id"))
 

@@ -64,6 +64,21 @@ def manifest_for_day(manifest: DataFrame, day) -> DataFrame:
     return manifest.where(F.col("game_date") == F.lit(day).cast("date"))
 
 
+def day_calendar(spark, start, end) -> DataFrame:
+    """Every day from ``start`` to ``end`` inclusive, as ``day``; empty when start is later."""
+    bounds = spark.range(1).select(F.lit(start).cast("date").alias("a"), F.lit(end).cast("date").alias("b"))
+    return bounds.select(F.explode(F.when(F.col("a") <= F.col("b"), F.sequence("a", "b"))).alias("day"))
+
+
+def season_manifest(spark, first: int, last: int) -> DataFrame:
+    """Every season from ``first`` to ``last`` inclusive with its label and bio archive key."""
+    from courtline.functions.paths import bio_archive_key
+
+    seasons = spark.range(first, last + 1).select(F.col("id").cast("int").alias("season"))
+    return seasons.select("season", season_label("season").alias("season_label"),
+                          bio_archive_key("season").alias("key"))
+
+
 def day_span(days: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest ``game_date``, inclusive.
 

@@ -49,13 +49,19 @@ def judged_documents(spark: SparkSession, root: str, first: int | None = None,
 
 
 def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int | None = DEFAULT_FIRST,
-                          last: int | None = DEFAULT_LAST, home_first: bool = True) -> DataFrame:
+                          last: int | None = DEFAULT_LAST, home_first: bool = True,
+                          strict: bool = False) -> DataFrame:
     """Build the typed box table at ``out/box_scores`` and its rejects at ``out/rejects``.
 
     Only the seasons in [first, last] are replaced (emptied when they have no
-    usable game); other seasons already under ``out`` stay as they are.
+    usable game); other seasons already under ``out`` stay as they are.  With
+    ``strict`` an unusable document fails the build before anything is written.
     """
     judged = judged_documents(spark, root, first, last, home_first)
+    if strict:
+        bad = judged.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
+        if bad:
+            raise ValueError(f"unusable game documents, for example {[tuple(r) for r in bad]}")
     lines = games.player_lines(judged)
     present = [r[0] for r in judged.where(F.col("reason").isNull() & F.col("all_star").isNull()
                                           & (F.size("players") > 0))

@@ -23,6 +23,13 @@ def read_seasons(spark: SparkSession, path: str, seasons: Iterable[int] | None =
     return df
 
 
+def read_legacy_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Read a table stored as bare ``<root>/<year>/part-*`` folders, adding ``season`` from the path."""
+    df = spark.read.option("recursiveFileLookup", "true").parquet(root)
+    year = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4})/[^/]*$", 1)
+    return df.withColumn("season", F.when(year != "", year.cast("int")))
+
+
 def cluster_by_season(df: DataFrame, *keys: str) -> DataFrame:
     """Range-partition rows by season and the given keys before a season-partitioned write.
 
