@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, order: str = "stored_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str, order: str = "stored_at", count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
     Rows equal in key and order are copies, so the tie needs no break.  The
     aggregate is partial on the map side, so many copies of one object collapse
-    before the shuffle.
+    before the shuffle.  With ``count_as`` the number of distinct ``order``
+    values per key is added in the same pass (a set bounded by the versions).
     """
     rest = [c for c in df.columns if c not in (key, order)]
-    newest = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_v")
-    return df.groupBy(key).agg(newest).select(key, *[f"_v.{c}" for c in [order, *rest]])
+    aggs = [F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_v")]
+    if count_as:
+        aggs.append(F.size(F.collect_set(order)).cast("bigint").alias(count_as))
+    extra = [count_as] if count_as else []
+    return df.groupBy(key).agg(*aggs).select(key, *[f"_v.{c}" for c in [order, *rest]], *extra)
 
-
-def version_counts(df: DataFrame, key: str, order: str = "stored_at", name: str = "versions") -> DataFrame:
-    """Distinct ``order`` values per ``key``; only the two small columns are shuffled."""
-    return df.select(key, order).groupBy(key).agg(F.count_distinct(order).alias(name))

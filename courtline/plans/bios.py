@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import bios, quality
 from courtline.operators.seasons import season_totals
-from courtline.operators.versions import latest_versions, version_counts
+from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
 from courtline.plans.sqlparts import TYPED_LINES_CTE, lenient_int_sql
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES
@@ -22,9 +22,8 @@ DEFAULT_FIRST, DEFAULT_LAST = 1996, 2018
 def latest_bio_listings(spark: SparkSession, root: str) -> DataFrame:
     """The current copy of each listing and how many distinct copies were stored."""
     docs = read_table(spark, root, "bio_docs").select("listing", "season", "stored_at", "body")
-    latest = latest_versions(docs, "listing")
-    copies = version_counts(docs, "listing", name="copies")
-    return latest.join(copies, "listing").select("listing", "season", "stored_at", "body", "copies")
+    return (latest_versions(docs, "listing", count_as="copies")
+            .select("listing", "season", "stored_at", "body", "copies"))
 
 
 def current_bio_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payloads import encode_payload
 from courtline.operators import games, quality
 from courtline.operators.bios import current_listings, decode_bios
-from courtline.operators.versions import latest_versions, version_counts
+from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
 from courtline.plans.sqlparts import BUILT_LINES_CTE, JUDGED_DOCS_CTE, TYPED_LINES_CTE
 from courtline.schemas import BOX_NAMES
@@ -29,9 +29,7 @@ DEFAULT_FIRST, DEFAULT_LAST = 1996, 2018
 def latest_game_documents(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every stored path, with the number of versions seen."""
     files = read_table(spark, root, "game_files").select("path", "stored_at", "body")
-    latest = latest_versions(files, "path")
-    counts = version_counts(files, "path")
-    return latest.join(counts, "path").select("path", "stored_at", "body", "versions")
+    return latest_versions(files, "path", count_as="versions")
 
 
 def judged_documents(spark: SparkSession, root: str, first: int | None = None,
