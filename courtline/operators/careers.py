@@ -101,30 +101,44 @@ def double_figure_games(lines: DataFrame, stats=("pts", "reb", "ast", "stl", "bl
                        "count", key)
 
 
+def _value_ranks(lines: DataFrame, stat: str, game: str, n: int | None = None) -> DataFrame:
+    """Dense rank of each distinct (game, value) pair, optionally only ranks ``n`` or better.
+
+    Distinct pairs are few (at most one per score in a game), so the window
+    sorts small groups even when one game holds a huge share of the lines.
+    """
+    order = Window.partitionBy(game).orderBy(F.desc_nulls_last(stat))
+    ranks = lines.select(game, stat).distinct().withColumn("rank", F.dense_rank().over(order))
+    if n is not None:
+        ranks = ranks.where(F.col("rank") <= n)
+    return ranks.withColumnRenamed(game, "_g").withColumnRenamed(stat, "_v")
+
+
+def _join_ranks(lines: DataFrame, ranks: DataFrame, stat: str, game: str) -> DataFrame:
+    cond = F.col(game).eqNullSafe(F.col("_g")) & F.col(stat).eqNullSafe(F.col("_v"))
+    return lines.join(ranks, cond).drop("_g", "_v")
+
+
 def rank_within_game(lines: DataFrame, stat: str = "pts", game: str = "game_id") -> DataFrame:
     """Dense rank of every line by ``stat`` within its game, highest first, nulls last.
 
     The rank is computed over the distinct (game, value) pairs and joined back,
-    so a game holding a huge share of the lines never lands in a single sort.
+    so a game holding a huge share of the lines never lands in a single sort;
+    the join key (game, value) also spreads such a game over many tasks.
     """
     _require_numeric(lines, [stat])
-    order = Window.partitionBy(game).orderBy(F.desc_nulls_last(stat))
-    ranks = (lines.select(game, stat).distinct()
-             .withColumn("rank", F.dense_rank().over(order))
-             .withColumnRenamed(game, "_g").withColumnRenamed(stat, "_v"))
-    cond = F.col(game).eqNullSafe(F.col("_g")) & F.col(stat).eqNullSafe(F.col("_v"))
-    return lines.join(ranks, cond).drop("_g", "_v")
+    return _join_ranks(lines, _value_ranks(lines, stat, game), stat, game)
 
 
 def top_ranks_per_game(lines: DataFrame, n: int = 2, stat: str = "pts", game: str = "game_id") -> DataFrame:
     """Lines holding the top ``n`` distinct values of each game; ties keep every line.
 
-    A rank filter over a window lets Spark cut each game to its top ranks on the
-    map side before the shuffle.
+    Only the (game, value) pairs ranked ``n`` or better are joined back.  That
+    table holds at most ``n`` rows per game; adaptive execution broadcasts it
+    when it measures small and splits skewed join partitions otherwise.
     """
     _require_numeric(lines, [stat])
-    order = Window.partitionBy(game).orderBy(F.desc_nulls_last(stat))
-    return lines.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
+    return _join_ranks(lines, _value_ranks(lines, stat, game, n), stat, game)
 
 
 def top_rank_counts(lines: DataFrame, n: int = 2, stat: str = "pts", key: str = "player_name") -> DataFrame:

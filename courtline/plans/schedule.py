@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.paths import game_id_from_path, is_game_json
+from courtline.functions.paths import game_id_from_path
 from courtline.operators import schedule
 from courtline.operators.games import current_game_documents, decode_games
 from courtline.sources.raw import read_table

@@ -64,13 +64,20 @@ def archive_payloads(docs: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("season").json(path))
 
 
-def publish_dataset(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_dataset(spark: SparkSession, source: str, target: str, replace: bool = False) -> DataFrame:
     """Copy one season-partitioned Parquet table to ``target``, keeping its layout.
 
-    Write errors propagate.  Returns per-season row counts at source and target.
+    An existing target is refused unless ``replace`` is set, which replaces
+    exactly the seasons being published.  Write errors propagate.  Returns
+    per-season row counts at source and target.
     """
     src = spark.read.parquet(source)
-    src.write.mode("overwrite").partitionBy("season").parquet(target)
+    writer = src.write.partitionBy("season")
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("error")
+    writer.parquet(target)
     dst = spark.read.parquet(target)
     a = src.groupBy("season").agg(F.count(F.lit(1)).alias("source_rows"))
     b = dst.groupBy("season").agg(F.count(F.lit(1)).alias("target_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.casts import lenient_decimal, lenient_int, null_if_empty
 from courtline.operators.box_lines import type_box_lines
+from courtline.sources.seasons import cluster_by_season
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES, BIO_TEXT, BOX_NAMES, BOX_TEXT
 
 # Writer and reader settings for RFC 4180: quote and escape are both the double
@@ -36,8 +37,7 @@ def write_box_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     With ``overwrite`` only the seasons present in ``table`` are replaced.
     """
-    out = (table.select(*[F.col(c).cast("string") for c in BOX_NAMES], "season")
-           .repartitionByRange("season", "game_id"))
+    out = cluster_by_season(table.select(*[F.col(c).cast("string") for c in BOX_NAMES], "season"), "game_id")
     _writer(out).mode(mode).partitionBy("season").csv(path)
 
 

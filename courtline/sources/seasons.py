@@ -31,13 +31,14 @@ def read_legacy_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_by_season(df: DataFrame, *keys: str) -> DataFrame:
-    """Range-partition rows by season and the given keys before a season-partitioned write.
+    """Group rows by season before a season-partitioned write, then order them by ``keys``.
 
-    Each write task then covers a contiguous key range, so a season becomes a
-    few large files instead of one small file per task, and a big season is
-    still split across tasks.
+    The rebalance hint lets adaptive execution split a season that is too big
+    for one task and merge small ones, so each season becomes a few large files
+    instead of one small file per input task.
     """
-    return df.repartitionByRange(F.col("season"), *[F.col(k) for k in keys])
+    out = df.hint("rebalance", "season")
+    return out.sortWithinPartitions("season", *keys) if keys else out
 
 
 def _season_exists(spark: SparkSession, path: str, season: int) -> bool:

@@ -2,7 +2,7 @@
 
 Each micro-batch appends the typed entries of its usable listing versions to
 a log; the current table is the merge of the whole log by (player_id,
-season), newest version first.  Unusable bodies add nothing, so a truncated
+season), newest version first, computed when read.  Unusable bodies add nothing, so a truncated
 or error copy never removes good rows.
 """
 
@@ -19,11 +19,8 @@ class BioIngest:
         self.root = root.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         entries = bios.bio_entries(bios.decode_bios(batch.select("listing", "season", "stored_at", "body")))
         entries.write.mode("overwrite").parquet(f"{self.root}/entries/batch_id={batch_id}")
-        current = bios.merge_player_seasons(None, spark.read.parquet(f"{self.root}/entries").drop("batch_id"))
-        current.write.mode("overwrite").parquet(f"{self.root}/current")
 
     def start(self, stream: DataFrame):
         return (stream.writeStream.foreachBatch(self.process_batch)

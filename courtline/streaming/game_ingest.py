@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.paths import is_game_json
+from courtline.functions.paths import is_game_json, season_from_path
 from courtline.operators import games
 from courtline.operators.versions import latest_versions
 from courtline.schemas import BOX_NAMES
@@ -24,7 +24,7 @@ from courtline.sources.seasons import write_seasons
 class GameIngest:
     """Box-score ingest state kept under one folder.
 
-    ``<root>/judged``      decoded document versions, one folder per batch id
+    ``<root>/judged``      decoded document versions, by season and then batch id
     ``<root>/box_scores``  the published, season-partitioned box table
     ``<root>/_checkpoint`` the streaming checkpoint
     """
@@ -45,11 +45,20 @@ class GameIngest:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _judged(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+    def _judged(self, spark: SparkSession, before: int | None = None, seasons=None) -> DataFrame | None:
+        """The decoded log, pruned to earlier batches and to the given seasons by folder."""
         if not path_exists(spark, self.judged_path):
             return None
         df = spark.read.parquet(self.judged_path)
-        return df if before is None else df.where(F.col("batch_id") < before)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        if seasons is not None:
+            known = [s for s in seasons if s is not None]
+            wanted = F.col("season").isin(known)
+            if len(known) < len(list(seasons)):
+                wanted = wanted | F.col("season").isNull()
+            df = df.where(wanted)
+        return df
 
     def current(self, spark: SparkSession, seasons=None) -> DataFrame | None:
         """The judged rows of the latest version of every path taken so far.
@@ -57,27 +66,29 @@ class GameIngest:
         A season list is applied before resolving versions; the season is a
         function of the path, so this is exact.
         """
-        judged = self._judged(spark)
+        judged = self._judged(spark, seasons=seasons)
         if judged is None:
             return None
-        if seasons is not None:
-            judged = judged.where(F.col("season").isin(list(seasons)))
         newest = judged.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
         return judged.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         docs = latest_versions(batch.select("path", "stored_at", "body").where(is_game_json("path")), "path")
-        taken = self._judged(spark, before=batch_id)
+        seasons = [r[0] for r in docs.select(season_from_path("path")).distinct().collect()]
+        taken = self._judged(spark, before=batch_id, seasons=seasons)
         if taken is not None:
             seen = taken.groupBy("path").agg(F.max("stored_at").alias("_seen"))
             docs = (docs.join(seen, "path", "left")
                     .where(F.col("_seen").isNull() | (F.col("stored_at") > F.col("_seen")))
                     .drop("_seen"))
-        judged = games.judge_games(games.decode_games(docs), self.home_first)
-        out = f"{self.judged_path}/batch_id={batch_id}"
-        judged.write.mode("overwrite").parquet(out)
-        touched = [r[0] for r in spark.read.parquet(out).select("season").distinct().collect()]
+        judged = games.judge_games(games.decode_games(docs), self.home_first).withColumn("batch_id", F.lit(batch_id))
+        # A replayed batch rewrites exactly its own (season, batch id) folders.
+        (judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season", "batch_id").parquet(self.judged_path))
+        touched = [r[0] for r in self._judged(spark, seasons=seasons).where(F.col("batch_id") == batch_id)
+                   .select("season").distinct().collect()]
+        touched = [t for t in touched if t is not None]
         if touched:
             self.publish(spark, touched)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from courtline.plans import bios, careers, games, schedule, seasons, streams, teams
+from courtline.plans import bios, careers, checks, games, schedule, seasons, streams, teams
 from tests.compare import diff, duckdb_rows
 
 CASES = {
@@ -20,6 +20,7 @@ CASES = {
     "player_game_log": (careers.player_game_log, careers.PLAYER_GAME_LOG_SQL),
     "career_totals_by_id": (careers.career_totals_by_id, careers.CAREER_TOTALS_BY_ID_SQL),
     "namesakes": (careers.namesakes, careers.NAMESAKES_SQL),
+    "duplicate_player_lines": (checks.duplicate_player_lines, checks.DUPLICATE_PLAYER_LINES_SQL),
     "career_highs": (careers.career_highs, careers.CAREER_HIGHS_SQL),
     "home_away_splits": (careers.home_away_splits, careers.HOME_AWAY_SPLITS_SQL),
     "shooting_percentages": (careers.shooting_percentages, careers.SHOOTING_PERCENTAGES_SQL),
