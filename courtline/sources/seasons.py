@@ -55,6 +55,7 @@ def write_seasons(
     seasons: Iterable[int] | None = None,
     present: Iterable[int] | None = None,
     cluster: Iterable[str] | None = None,
+    staging: str | None = None,
 ) -> list[int]:
     """Write ``df`` partitioned by season and return the seasons that received rows.
 
@@ -62,7 +63,8 @@ def write_seasons(
     mode ``append``: add rows to whatever is there.
     mode ``replace``: replace the seasons in ``df`` and in ``seasons``; every other
     season stays untouched.  Named seasons that get no rows are emptied.
-    ``cluster`` names keys to range-partition by (after season) before writing.
+    ``cluster`` names keys to order rows by within a season before writing.
+    ``staging`` names the folder for the staged rows (default: a fresh work folder).
 
     Unless the caller already knows which seasons hold rows (``present``), the rows
     are first written once to a staging table in the shared work folder, so the
@@ -72,8 +74,8 @@ def write_seasons(
     if cluster is not None:
         df = cluster_by_season(df, *cluster)
     if present is None:
-        staging = new_work_dir(spark, "stage")
-        df.write.partitionBy("season").parquet(staging)
+        staging = staging or new_work_dir(spark, "stage")
+        df.write.mode("overwrite").partitionBy("season").parquet(staging)
         staged = spark.read.parquet(staging)
         written = sorted(r[0] for r in staged.select("season").distinct().collect())
         data = staged.select(*df.columns)

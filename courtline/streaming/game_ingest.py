@@ -74,8 +74,9 @@ class GameIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        docs = latest_versions(batch.select("path", "stored_at", "body").where(is_game_json("path")), "path")
-        seasons = [r[0] for r in docs.select(season_from_path("path")).distinct().collect()]
+        raw = batch.select("path", "stored_at", "body").where(is_game_json("path"))
+        seasons = [r[0] for r in raw.select(season_from_path("path")).distinct().collect()]
+        docs = latest_versions(raw, "path")
         taken = self._judged(spark, before=batch_id, seasons=seasons)
         if taken is not None:
             seen = taken.groupBy("path").agg(F.max("stored_at").alias("_seen"))
@@ -90,16 +91,17 @@ class GameIngest:
                    .select("season").distinct().collect()]
         touched = [t for t in touched if t is not None]
         if touched:
-            self.publish(spark, touched)
+            self.publish(spark, touched, f"{self.root}/_staging/batch_id={batch_id}")
 
-    def publish(self, spark: SparkSession, seasons) -> None:
-        """Rewrite the given seasons of the box table from the resolved log."""
+    def publish(self, spark: SparkSession, seasons, staging: str | None = None) -> None:
+        """Rewrite the given seasons of the box table from the resolved log.
+
+        The lines are resolved once into ``staging``; a replayed batch rewrites
+        the same staging folder.
+        """
         current = self.current(spark, seasons)
-        present = [r[0] for r in current.where(F.col("reason").isNull() & F.col("all_star").isNull()
-                                               & (F.size("players") > 0))
-                   .select("season").distinct().collect()]
         write_seasons(games.player_lines(current), self.table_path, mode="replace",
-                      seasons=seasons, present=present, cluster=["game_id"])
+                      seasons=seasons, cluster=["game_id"], staging=staging)
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self.process_batch)
