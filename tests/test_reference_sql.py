@@ -34,6 +34,8 @@ CASES = {
     "team_season_records": (teams.team_season_records, teams.TEAM_SEASON_RECORDS_SQL),
     "team_rosters": (teams.team_rosters, teams.TEAM_ROSTERS_SQL),
     "players_on_several_teams": (teams.players_on_several_teams, teams.PLAYERS_ON_SEVERAL_TEAMS_SQL),
+    "team_four_factors": (teams.team_four_factors, teams.TEAM_FOUR_FACTORS_SQL),
+    "head_to_head": (teams.head_to_head, teams.HEAD_TO_HEAD_SQL),
     "latest_game_documents": (games.latest_game_documents, games.LATEST_GAME_DOCUMENTS_SQL),
     "build_box_scores": (games.build_box_scores, games.BUILD_BOX_SCORES_SQL),
     "reject_bad_documents": (games.reject_bad_documents, games.REJECT_BAD_DOCUMENTS_SQL),
