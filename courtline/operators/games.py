@@ -55,7 +55,7 @@ def all_star_rule(home_first: bool = True) -> Column:
             .when(home.isin(*ALL_STAR_CODES), F.lit("code")))
 
 
-def judge_games(decoded: DataFrame, home_first: bool = True) -> DataFrame:
+def classify_games(decoded: DataFrame, home_first: bool = True) -> DataFrame:
     """One flat row per document: path, stored_at, season, reason, all-star rule,
     home code and the PlayerStats list.  This is the only place the JSON is decoded."""
     return decoded.select(
@@ -68,24 +68,24 @@ def judge_games(decoded: DataFrame, home_first: bool = True) -> DataFrame:
     )
 
 
-def game_rejects(judged: DataFrame) -> DataFrame:
+def game_rejects(classified: DataFrame) -> DataFrame:
     """(path, stored_at, reason) for documents that cannot be used."""
-    return judged.where(F.col("reason").isNotNull()).select("path", "stored_at", "reason")
+    return classified.where(F.col("reason").isNotNull()).select("path", "stored_at", "reason")
 
 
-def all_star_games(judged: DataFrame) -> DataFrame:
+def all_star_games(classified: DataFrame) -> DataFrame:
     """Documents with non-empty TeamStats that the all-star rule drops, with the rule that fired."""
     readable = F.col("reason").isNull() | (F.col("reason") == "no_player_stats")
-    return judged.where(readable & F.col("all_star").isNotNull()).select("path", F.col("all_star").alias("rule"))
+    return classified.where(readable & F.col("all_star").isNotNull()).select("path", F.col("all_star").alias("rule"))
 
 
-def player_lines(judged: DataFrame) -> DataFrame:
+def player_lines(classified: DataFrame) -> DataFrame:
     """Typed box-score rows from usable, non-all-star documents, one per PlayerStats entry.
 
     The all-star filter runs before the explode, so dropped games are never
     flattened.  A game stored under two paths gives its lines twice.
     """
-    kept = judged.where(F.col("reason").isNull() & F.col("all_star").isNull())
+    kept = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
     flat = kept.select("season", "home", F.explode("players").alias("p"))
     p = F.col("p")
     cols = []
@@ -105,5 +105,5 @@ def player_lines(judged: DataFrame) -> DataFrame:
 def box_scores(files: DataFrame, first: int | None = None, last: int | None = None,
                home_first: bool = True) -> tuple[DataFrame, DataFrame]:
     """(lines, rejects) built from stored game documents for an inclusive season range."""
-    judged = judge_games(decode_games(current_game_documents(files, first, last)), home_first)
-    return player_lines(judged), game_rejects(judged)
+    classified = classify_games(decode_games(current_game_documents(files, first, last)), home_first)
+    return player_lines(classified), game_rejects(classified)

@@ -15,7 +15,7 @@ from courtline.operators import games, quality
 from courtline.operators.bios import current_listings, decode_bios
 from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
-from courtline.plans.sqlparts import BUILT_LINES_CTE, JUDGED_DOCS_CTE, TYPED_LINES_CTE
+from courtline.plans.sqlparts import BUILT_LINES_CTE, CLASSIFIED_DOCS_CTE, TYPED_LINES_CTE
 from courtline.schemas import BOX_NAMES
 from courtline.sources.archive import archive_payloads, publish_dataset as publish_table, read_archive
 from courtline.sources.csv import read_box_csv, write_box_csv
@@ -32,17 +32,17 @@ def latest_game_documents(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(files, "path", count_as="versions")
 
 
-def judged_documents(spark: SparkSession, root: str, first: int | None = None,
+def classified_documents(spark: SparkSession, root: str, first: int | None = None,
                      last: int | None = None, home_first: bool = True, seasons=None) -> DataFrame:
-    """Current game documents decoded and judged, materialised once in a work table.
+    """Current game documents decoded and classified, materialised once in a work table.
 
     Season bounds and sets are applied to the archive keys before any decoding.
     """
     files = read_table(spark, root, "game_files")
     docs = games.current_game_documents(files, first, last, seasons)
-    judged = games.judge_games(games.decode_games(docs), home_first)
-    path = new_work_dir(spark, "judged-games")
-    judged.write.parquet(path)
+    classified = games.classify_games(games.decode_games(docs), home_first)
+    path = new_work_dir(spark, "classified-games")
+    classified.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -55,19 +55,19 @@ def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int |
     usable game); other seasons already under ``out`` stay as they are.  With
     ``strict`` an unusable document fails the build before anything is written.
     """
-    judged = judged_documents(spark, root, first, last, home_first)
+    classified = classified_documents(spark, root, first, last, home_first)
     if strict:
-        bad = judged.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
+        bad = classified.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
         if bad:
             raise ValueError(f"unusable game documents, for example {[tuple(r) for r in bad]}")
-    lines = games.player_lines(judged)
-    present = [r[0] for r in judged.where(F.col("reason").isNull() & F.col("all_star").isNull()
+    lines = games.player_lines(classified)
+    present = [r[0] for r in classified.where(F.col("reason").isNull() & F.col("all_star").isNull()
                                           & (F.size("players") > 0))
                .select("season").distinct().collect()]
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(lines, f"{out}/box_scores", mode="replace", seasons=span, present=present,
                   cluster=["game_id"])
-    games.game_rejects(judged).write.mode("overwrite").parquet(f"{out}/rejects")
+    games.game_rejects(classified).write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/box_scores").select(*BOX_NAMES, "season")
 
 
@@ -92,8 +92,8 @@ def bio_rejects(spark: SparkSession, root: str) -> DataFrame:
 def reject_bad_documents(spark: SparkSession, root: str) -> DataFrame:
     """Current game and bio documents that cannot be used, with the reason."""
     files = read_table(spark, root, "game_files")
-    judged = games.decode_games(games.current_game_documents(files))
-    game_part = judged.where(F.col("reason").isNotNull()).select(
+    classified = games.decode_games(games.current_game_documents(files))
+    game_part = classified.where(F.col("reason").isNotNull()).select(
         F.lit("game").alias("source"), F.col("path").alias("name"), "stored_at", "reason")
     return game_part.unionByName(bio_rejects(spark, root))
 
@@ -101,7 +101,7 @@ def reject_bad_documents(spark: SparkSession, root: str) -> DataFrame:
 def all_star_games(spark: SparkSession, root: str) -> DataFrame:
     """Archived games the all-star rule removes, with the rule that fired."""
     files = read_table(spark, root, "game_files")
-    return games.all_star_games(games.judge_games(games.decode_games(games.current_game_documents(files))))
+    return games.all_star_games(games.classify_games(games.decode_games(games.current_game_documents(files))))
 
 
 def games_under_several_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -149,11 +149,11 @@ def rebuild_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     chosen = sorted(set(seasons) if seasons is not None else range(DEFAULT_FIRST, DEFAULT_LAST + 1))
     work = new_work_dir(spark, "rebuild")
     import_box_lines_into(spark, root, f"{work}/box_scores")
-    judged = judged_documents(spark, root, seasons=chosen)
-    present = [r[0] for r in judged.where(F.col("reason").isNull() & F.col("all_star").isNull()
+    classified = classified_documents(spark, root, seasons=chosen)
+    present = [r[0] for r in classified.where(F.col("reason").isNull() & F.col("all_star").isNull()
                                           & (F.size("players") > 0))
                .select("season").distinct().collect()]
-    write_seasons(games.player_lines(judged), f"{work}/box_scores", mode="replace",
+    write_seasons(games.player_lines(classified), f"{work}/box_scores", mode="replace",
                   seasons=chosen, present=present, cluster=["game_id"])
     return spark.read.parquet(f"{work}/box_scores").select("season", "game_id", "player_id", "pts")
 
@@ -198,26 +198,26 @@ FROM game_files GROUP BY path"""
 BUILD_BOX_SCORES_SQL = f"""WITH {BUILT_LINES_CTE}
 SELECT * FROM built_lines WHERE season BETWEEN 1996 AND 2018"""
 
-_BIO_JUDGED = """
+_BIO_CLASSIFIED = """
 current_bios AS (
   SELECT listing, max(stored_at) AS stored_at, arg_max(body, stored_at) AS body
   FROM bio_docs GROUP BY listing),
-judged_bios AS (
+classified_bios AS (
   SELECT listing, stored_at,
     CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'unparsable'
          WHEN coalesce(json_type(body, '$.LeagueDashPlayerBioStats'), 'NULL') <> 'ARRAY' THEN 'no_bio_list'
     END AS reason
   FROM current_bios)"""
 
-REJECT_BAD_DOCUMENTS_SQL = f"""WITH {JUDGED_DOCS_CTE}, {_BIO_JUDGED}
-SELECT 'game' AS source, path AS name, stored_at, reason FROM judged_docs WHERE reason IS NOT NULL
+REJECT_BAD_DOCUMENTS_SQL = f"""WITH {CLASSIFIED_DOCS_CTE}, {_BIO_CLASSIFIED}
+SELECT 'game' AS source, path AS name, stored_at, reason FROM classified_docs WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'bio', CAST(listing AS VARCHAR), stored_at, reason FROM judged_bios WHERE reason IS NOT NULL"""
+SELECT 'bio', CAST(listing AS VARCHAR), stored_at, reason FROM classified_bios WHERE reason IS NOT NULL"""
 
-ALL_STAR_GAMES_SQL = f"""WITH {JUDGED_DOCS_CTE}
+ALL_STAR_GAMES_SQL = f"""WITH {CLASSIFIED_DOCS_CTE}
 SELECT path, CASE WHEN coalesce(json_extract_string(body, '$.TeamStats[0].TEAM_CITY') = 'Team', false)
                   THEN 'city' ELSE 'code' END AS rule
-FROM judged_docs
+FROM classified_docs
 WHERE (reason IS NULL OR reason = 'no_player_stats')
   AND (coalesce(json_extract_string(body, '$.TeamStats[0].TEAM_CITY') = 'Team', false)
        OR home IN ('WST', 'EST'))"""

@@ -1,4 +1,4 @@
-"""SQL building blocks for the reference queries, written for DuckDB over the raw tables.
+"""SQL building blocks for the SQL restatements of the jobs, written for DuckDB over the raw tables.
 
 They restate the typing rules of the library in SQL so that a query's result
 can be checked against an independent engine.
@@ -74,12 +74,12 @@ def _box_from_json(c: str) -> str:
     return f'{val} AS "{c}"'
 
 
-# Current versions of game documents with their usability, as CTEs current_docs and judged_docs.
-JUDGED_DOCS_CTE = """
+# Current versions of game documents with their usability, as CTEs current_docs and classified_docs.
+CLASSIFIED_DOCS_CTE = """
 current_docs AS (
   SELECT path, max(stored_at) AS stored_at, arg_max(body, stored_at) AS body
   FROM game_files WHERE path LIKE '%.json' GROUP BY path),
-judged_docs AS (
+classified_docs AS (
   SELECT path, stored_at, body,
     CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'unparsable'
          WHEN coalesce(json_type(body, '$.TeamStats'), 'NULL') <> 'ARRAY'
@@ -93,10 +93,10 @@ judged_docs AS (
 
 # Player lines built from the archive (all seasons), as a CTE named built_lines.
 BUILT_LINES_CTE = (
-    JUDGED_DOCS_CTE
+    CLASSIFIED_DOCS_CTE
     + """,
 kept_docs AS (
-  SELECT * FROM judged_docs
+  SELECT * FROM classified_docs
   WHERE reason IS NULL
     AND NOT coalesce(json_extract_string(body, '$.TeamStats[0].TEAM_CITY') = 'Team', false)
     AND home NOT IN ('WST', 'EST')),

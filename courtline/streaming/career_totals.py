@@ -28,9 +28,9 @@ STATE_SCHEMA = "stored_at string, contributions string"
 def contributions(docs: DataFrame, home_first: bool = True) -> DataFrame:
     """Per document version: one row per player line with its list position, or one
     empty row when the version gives no line."""
-    judged = games.judge_games(games.decode_games(docs), home_first)
+    classified = games.classify_games(games.decode_games(docs), home_first)
     usable = F.col("reason").isNull() & F.col("all_star").isNull()
-    lines = judged.select(
+    lines = classified.select(
         "path", "stored_at",
         F.posexplode_outer(F.when(usable, F.col("players"))).alias("pos", "p"))
     return lines.select(

@@ -24,7 +24,7 @@ from courtline.sources.seasons import write_seasons
 class GameIngest:
     """Box-score ingest state kept under one folder.
 
-    ``<root>/judged``      decoded document versions, by season and then batch id
+    ``<root>/classified``  decoded document versions, by season and then batch id
     ``<root>/box_scores``  the published, season-partitioned box table
     ``<root>/_checkpoint`` the streaming checkpoint
     """
@@ -34,8 +34,8 @@ class GameIngest:
         self.home_first = home_first
 
     @property
-    def judged_path(self) -> str:
-        return f"{self.root}/judged"
+    def classified_path(self) -> str:
+        return f"{self.root}/classified"
 
     @property
     def table_path(self) -> str:
@@ -45,11 +45,11 @@ class GameIngest:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _judged(self, spark: SparkSession, before: int | None = None, seasons=None) -> DataFrame | None:
+    def _classified(self, spark: SparkSession, before: int | None = None, seasons=None) -> DataFrame | None:
         """The decoded log, pruned to earlier batches and to the given seasons by folder."""
-        if not path_exists(spark, self.judged_path):
+        if not path_exists(spark, self.classified_path):
             return None
-        df = spark.read.parquet(self.judged_path)
+        df = spark.read.parquet(self.classified_path)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         if seasons is not None:
@@ -61,33 +61,33 @@ class GameIngest:
         return df
 
     def current(self, spark: SparkSession, seasons=None) -> DataFrame | None:
-        """The judged rows of the latest version of every path taken so far.
+        """The classified rows of the latest version of every path taken so far.
 
         A season list is applied before resolving versions; the season is a
         function of the path, so this is exact.
         """
-        judged = self._judged(spark, seasons=seasons)
-        if judged is None:
+        classified = self._classified(spark, seasons=seasons)
+        if classified is None:
             return None
-        newest = judged.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
-        return judged.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
+        newest = classified.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
+        return classified.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw = batch.select("path", "stored_at", "body").where(is_game_json("path"))
         seasons = [r[0] for r in raw.select(season_from_path("path")).distinct().collect()]
         docs = latest_versions(raw, "path")
-        taken = self._judged(spark, before=batch_id, seasons=seasons)
+        taken = self._classified(spark, before=batch_id, seasons=seasons)
         if taken is not None:
             seen = taken.groupBy("path").agg(F.max("stored_at").alias("_seen"))
             docs = (docs.join(seen, "path", "left")
                     .where(F.col("_seen").isNull() | (F.col("stored_at") > F.col("_seen")))
                     .drop("_seen"))
-        judged = games.judge_games(games.decode_games(docs), self.home_first).withColumn("batch_id", F.lit(batch_id))
+        classified = games.classify_games(games.decode_games(docs), self.home_first).withColumn("batch_id", F.lit(batch_id))
         # A replayed batch rewrites exactly its own (season, batch id) folders.
-        (judged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("season", "batch_id").parquet(self.judged_path))
-        touched = [r[0] for r in self._judged(spark, seasons=seasons).where(F.col("batch_id") == batch_id)
+        (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("season", "batch_id").parquet(self.classified_path))
+        touched = [r[0] for r in self._classified(spark, seasons=seasons).where(F.col("batch_id") == batch_id)
                    .select("season").distinct().collect()]
         touched = [t for t in touched if t is not None]
         if touched:

@@ -78,7 +78,7 @@ def test_all_star_report(spark):
         (P.format(d=1, g="003", m="WSTEST"), ts(2), game_doc(None)),
         (P.format(d=1, g="004", m="AAABBB"), ts(2), game_doc([player(3, "Cy")])),
     ]
-    judged = games.judge_games(games.decode_games(games.current_game_documents(game_files(spark, rows))))
-    got = {r.path.split("/")[-1]: r.rule for r in games.all_star_games(judged).collect()}
+    classified = games.classify_games(games.decode_games(games.current_game_documents(game_files(spark, rows))))
+    got = {r.path.split("/")[-1]: r.rule for r in games.all_star_games(classified).collect()}
     assert got == {"002-AAABBB.json": "city", "003-WSTEST.json": "code"}
-    assert games.player_lines(judged).where(F.col("player_id") == 3).count() == 1
+    assert games.player_lines(classified).where(F.col("player_id") == 3).count() == 1

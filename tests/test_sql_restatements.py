@@ -1,4 +1,4 @@
-"""Every job with a reference SQL text returns the same rows as that SQL run by DuckDB."""
+"""Every job with a SQL restatement text returns the same rows as that SQL run by DuckDB."""
 
 import os
 
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_sql_restatement(spark, data_root, name, folder):
     root = os.path.join(data_root, folder)
     if not os.path.exists(os.path.join(root, "box_lines.parquet")):
         pytest.skip(f"no tables in {root}")
