@@ -101,3 +101,18 @@ def test_bio_ingest_over_runs(spark, scratch):
     want = {r.player_id: r.games_played for r in
             bios.merge_player_seasons(None, bios.bio_entries(bios.decode_bios(allrows))).collect()}
     assert got == want == {1: 21, 2: 1}
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    ingest = GameIngest(f"{scratch}/ingest")
+    first = game_files(spark, RUNS[0])
+    second = game_files(spark, RUNS[1])
+    ingest.process_batch(first, 0)
+    ingest.process_batch(second, 1)
+    once = sorted((tuple(r) for r in ingest.table(spark).collect()), key=repr)
+    # A batch is replayed after a failure with the same id and the same rows.
+    ingest.process_batch(second, 1)
+    ingest.process_batch(first, 0)
+    ingest.process_batch(second, 1)
+    assert sorted((tuple(r) for r in ingest.table(spark).collect()), key=repr) == once
+    assert sorted((r.pts for r in ingest.table(spark).collect()), key=repr) == [12, 5, 7, None]
