@@ -28,6 +28,8 @@ JOBS = {
     "single_game_records_by_season": seasons.single_game_records_by_season,
     "approx_distinct_players": seasons.approx_distinct_players,
     "approx_points_quantiles": seasons.approx_points_quantiles,
+    "team_season_totals": seasons.team_season_totals,
+    "scoring_streaks": seasons.scoring_streaks,
     "team_game_scores": teams.team_game_scores,
     "game_results": teams.game_results,
     "team_season_records": teams.team_season_records,

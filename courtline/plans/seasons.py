@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import seasons
 from courtline.plans.careers import typed_lines
-from courtline.plans.sqlparts import TYPED_LINES_CTE
+from courtline.plans.sqlparts import BUILT_LINES_CTE, TYPED_LINES_CTE
 from courtline.sources.raw import read_table
 
 
@@ -35,6 +35,18 @@ def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return seasons.approx_points_quantiles(typed_lines(spark, root))
 
 
+def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season: games, totals and points per game from the archive-built lines."""
+    from courtline.plans.games import built_lines
+
+    return seasons.team_season_totals(built_lines(spark, root))
+
+
+def scoring_streaks(spark: SparkSession, root: str, floor: int = 20) -> DataFrame:
+    """Longest run of consecutive games with 20 or more points per player id."""
+    return seasons.scoring_streaks(typed_lines(spark, root), floor)
+
+
 _W = f"WITH {TYPED_LINES_CTE}"
 
 SEASON_TOTALS_SQL = f"""{_W}
@@ -60,3 +72,19 @@ long AS (
 best AS (SELECT season, stat, max(value) AS value FROM long WHERE value IS NOT NULL GROUP BY season, stat)
 SELECT DISTINCT l.season, l.stat, l.value, l.game_id, l.player_id
 FROM long l JOIN best b ON l.season = b.season AND l.stat = b.stat AND l.value = b.value"""
+
+TEAM_SEASON_TOTALS_SQL = f"""WITH {BUILT_LINES_CTE}
+SELECT team_abbreviation, season, count(DISTINCT game_id) AS games, sum(pts)::BIGINT AS pts,
+  sum(reb)::BIGINT AS reb, sum(ast)::BIGINT AS ast, sum(stl)::BIGINT AS stl, sum(blk)::BIGINT AS blk,
+  sum("to")::BIGINT AS "to",
+  CASE WHEN count(DISTINCT game_id) > 0 THEN sum(pts) / count(DISTINCT game_id) END AS ppg
+FROM built_lines WHERE team_abbreviation IS NOT NULL GROUP BY team_abbreviation, season"""
+
+SCORING_STREAKS_SQL = f"""{_W},
+g AS (SELECT player_id, season, game_id, coalesce(max(pts) >= 20, false) AS hit FROM typed_lines
+      WHERE player_id IS NOT NULL AND game_id IS NOT NULL GROUP BY player_id, season, game_id),
+n AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY season, game_id)
+        - row_number() OVER (PARTITION BY player_id, hit ORDER BY season, game_id) AS island FROM g),
+runs AS (SELECT player_id, count(*) AS len FROM n WHERE hit GROUP BY player_id, island)
+SELECT g.player_id, count(*) AS games, coalesce((SELECT max(len) FROM runs r WHERE r.player_id = g.player_id), 0) AS longest
+FROM g GROUP BY g.player_id"""

@@ -29,6 +29,8 @@ CASES = {
     "season_scoring_leaders": (seasons.season_scoring_leaders, seasons.SEASON_SCORING_LEADERS_SQL),
     "single_game_records_by_season": (seasons.single_game_records_by_season,
                                       seasons.SINGLE_GAME_RECORDS_BY_SEASON_SQL),
+    "team_season_totals": (seasons.team_season_totals, seasons.TEAM_SEASON_TOTALS_SQL),
+    "scoring_streaks": (seasons.scoring_streaks, seasons.SCORING_STREAKS_SQL),
     "team_game_scores": (teams.team_game_scores, teams.TEAM_GAME_SCORES_SQL),
     "game_results": (teams.game_results, teams.GAME_RESULTS_SQL),
     "team_season_records": (teams.team_season_records, teams.TEAM_SEASON_RECORDS_SQL),
