@@ -44,11 +44,9 @@ def build_player_bios_into(spark: SparkSession, root: str, out: str, first: int
     entries = bios.bio_entries(decoded)
     if drop_nameless:
         entries = bios.drop_nameless(entries)
-    table = (bios.bio_table(entries)
-             .repartitionByRange(F.col("season"), F.col("player_id").asc_nulls_last())
-             .sortWithinPartitions("season", F.col("player_id").asc_nulls_last()))
     span = range(first, last + 1) if first is not None and last is not None else None
-    write_seasons(table, f"{out}/player_bios", mode="replace", seasons=span)
+    write_seasons(bios.bio_table(entries), f"{out}/player_bios", mode="replace", seasons=span,
+                  cluster=["player_id"])
     (decoded.where(F.col("reason").isNotNull()).select("listing", "season", "stored_at", "reason")
      .write.mode("overwrite").parquet(f"{out}/rejects"))
     return spark.read.parquet(f"{out}/player_bios").select(*BIO_NAMES, "season")

@@ -38,7 +38,7 @@ def cluster_by_season(df: DataFrame, *keys: str) -> DataFrame:
     instead of one small file per input task.
     """
     out = df.hint("rebalance", "season")
-    return out.sortWithinPartitions("season", *keys) if keys else out
+    return out.sortWithinPartitions("season", *[F.col(k).asc_nulls_last() for k in keys]) if keys else out
 
 
 def _season_exists(spark: SparkSession, path: str, season: int) -> bool:
@@ -71,8 +71,6 @@ def write_seasons(
     plan runs once and a lost executor only reruns its own tasks.
     """
     spark = df.sparkSession
-    if cluster is not None:
-        df = cluster_by_season(df, *cluster)
     if present is None:
         staging = staging or new_work_dir(spark, "stage")
         df.write.mode("overwrite").partitionBy("season").parquet(staging)
@@ -82,6 +80,8 @@ def write_seasons(
     else:
         written = sorted(set(present))
         data = df
+    if cluster is not None:
+        data = cluster_by_season(data, *cluster)
     if mode == "error":
         clash = [s for s in written if _season_exists(spark, path, s)]
         if clash:
@@ -93,7 +93,7 @@ def write_seasons(
         if written:
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season").parquet(path))
-        empty = data.drop("season").limit(0)
+        empty = df.select(*[c for c in df.columns if c != "season"]).limit(0)
         for season in sorted(set(seasons or []) - set(written)):
             empty.write.mode("overwrite").parquet(f"{path}/season={season}")
     else:

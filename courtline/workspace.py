@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="courtline-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        # DataFrame.checkpoint() needs the context's folder; use the same shared root.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
