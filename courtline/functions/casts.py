@@ -25,8 +25,11 @@ def lenient_int(c) -> Column:
     """
     text = F.trim(_col(c).cast("string"))
     # One pattern test validates the text; the integer part is then a plain split.
+    # Valid text whose integer part does not parse is either a bare sign or
+    # nothing (".5", "-.5": zero) or too large for 32 bits (null).  This form
+    # keeps the generated code small, so wide projections stay JIT-compiled.
     whole = F.substring_index(text, ".", 1)
-    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    value = F.coalesce(whole.try_cast("int"), F.when(F.length(whole) <= 1, F.lit(0)))
     return F.when(text.rlike(_NUMBER_TEXT), value)
 
 
