@@ -7,7 +7,7 @@ ANSI mode or not: anything they cannot read becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a bare fraction such as ".5".
@@ -23,7 +23,11 @@ def lenient_int(c) -> Column:
 
     ``"12.0"`` gives 12, ``"-3.9"`` gives -3, ``".5"`` gives 0 and ``" 7 "`` gives 7.
     """
-    text = F.trim(_col(c).cast("string"))
+    return int_from_trimmed(F.trim(_col(c).cast("string")))
+
+
+def int_from_trimmed(text: Column) -> Column:
+    """The lenient integer rule on text that is already trimmed."""
     # One pattern test validates the text; the integer part is then a plain split.
     # Valid text whose integer part does not parse is either a bare sign or
     # nothing (".5", "-.5": zero) or too large for 32 bits (null).  This form
@@ -62,3 +66,17 @@ def null_if_empty(c) -> Column:
 def round_stat(c, places: int = 2) -> Column:
     """Round half up to a fixed number of places."""
     return F.round(_col(c), places)
+
+
+def select_typed(df: DataFrame, columns) -> DataFrame:
+    """Select ``(name, kind, source)`` columns, reading ``kind == "int"`` sources leniently.
+
+    The integer sources are trimmed in one projection and parsed in a second.
+    The parse refers to each trimmed value twice, so Spark keeps the two
+    projections apart and compiles each into its own method; one wide
+    projection would produce generated code too large for the JIT compiler.
+    """
+    first = [(F.trim(src.cast("string")) if kind == "int" else src).alias(name) for name, kind, src in columns]
+    staged = df.select(*first)
+    return staged.select(*[(int_from_trimmed(F.col(name)) if kind == "int" else F.col(name)).alias(name)
+                           for name, kind, _ in columns])

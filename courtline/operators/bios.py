@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.casts import lenient_decimal, lenient_int
+from courtline.functions.casts import lenient_decimal, select_typed
 from courtline.functions.payloads import decode_bio_document
 from courtline.operators.versions import latest_versions
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES, CORRUPT
@@ -40,13 +40,12 @@ def bio_entries(decoded: DataFrame) -> DataFrame:
     e = F.col("e")
     cols = []
     for name, key, kind in BIO_COLUMNS:
-        if kind == "int":
-            cols.append(lenient_int(e[key]).alias(name))
-        elif kind.startswith("decimal"):
-            cols.append(lenient_decimal(e[key]).alias(name))
+        if kind.startswith("decimal"):
+            cols.append((name, kind, lenient_decimal(e[key])))
         else:
-            cols.append(e[key].alias(name))
-    return flat.select(*cols, "season", "listing", "stored_at", "pos")
+            cols.append((name, kind, e[key]))
+    keep = [(c, "kept", F.col(c)) for c in ("season", "listing", "stored_at", "pos")]
+    return select_typed(flat, cols + keep)
 
 
 def bio_table(entries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.casts import lenient_boolean, lenient_int, null_if_empty
+from courtline.functions.casts import lenient_boolean, lenient_int, null_if_empty, select_typed
 from courtline.schemas import BOX_COLUMNS
 
 
@@ -28,10 +28,10 @@ def type_box_lines(text: DataFrame) -> DataFrame:
     cols = []
     for name, _, kind in BOX_COLUMNS:
         if kind == "int":
-            cols.append(lenient_int(name).alias(name))
+            cols.append((name, "int", F.col(name)))
         elif kind == "boolean":
-            cols.append(lenient_boolean(name).alias(name))
+            cols.append((name, kind, lenient_boolean(name)))
         else:
-            cols.append(null_if_empty(name).alias(name))
+            cols.append((name, kind, null_if_empty(name)))
     season = F.col("season").cast("int") if "season" in text.columns else F.lit(None).cast("int")
-    return text.select(*cols, season.alias("season"))
+    return select_typed(text, cols + [("season", "int-kept", season)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.casts import lenient_int, minutes_played
+from courtline.functions.casts import minutes_played, select_typed
 from courtline.functions.paths import home_code, is_game_json, season_from_path
 from courtline.functions.payloads import decode_game_document
 from courtline.operators.versions import latest_versions
@@ -91,15 +91,12 @@ def player_lines(classified: DataFrame) -> DataFrame:
     cols = []
     for name, key, kind in BOX_COLUMNS:
         if name == "home_game":
-            value = F.coalesce(p["TEAM_ABBREVIATION"] == F.col("home"), F.lit(False))
+            cols.append((name, kind, F.coalesce(p["TEAM_ABBREVIATION"] == F.col("home"), F.lit(False))))
         elif name == "min":
-            value = minutes_played(p[key])
-        elif kind == "int":
-            value = lenient_int(p[key])
+            cols.append((name, kind, minutes_played(p[key])))
         else:
-            value = p[key]
-        cols.append(value.alias(name))
-    return flat.select(*cols, "season")
+            cols.append((name, kind, p[key]))
+    return select_typed(flat, cols + [("season", "kept", F.col("season"))])
 
 
 def box_scores(files: DataFrame, first: int | None = None, last: int | None = None,

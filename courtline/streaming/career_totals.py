@@ -1,107 +1,59 @@
 """Running career totals per player id, kept current as game documents stream in.
 
-A stateful operator keyed by archive path remembers what the path's current
-version contributes to each player.  When a newer version arrives it emits
-the old contributions negated and the new ones, so a refetched path counts
-only its latest version even if the older one arrived first.  The signed
-deltas are appended per batch; totals are their sums.
+Each micro-batch is first taken in by the box-score ingest, which keeps every
+accepted document version in its decoded log.  For the paths the batch
+touched, the batch then computes per player the contributions of the new
+version minus those of the version it replaces, and appends these signed
+deltas to a log, one folder per batch id.  A refetched path therefore counts
+only its latest version even if the older one arrived first, and the work per
+batch grows with the batch, not with the history.  Totals are sums of deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courtline.functions.casts import lenient_int
-from courtline.functions.paths import is_game_json
-from courtline.operators import games
 from courtline.sources.raw import path_exists
-
-DELTA_SCHEMA = "player_id int, d_lines long, d_pts long, d_counted long"
-STATE_SCHEMA = "stored_at string, contributions string"
+from courtline.streaming.game_ingest import GameIngest
 
 
-def contributions(docs: DataFrame, home_first: bool = True) -> DataFrame:
-    """Per document version: one row per player line with its list position, or one
-    empty row when the version gives no line."""
-    classified = games.classify_games(games.decode_games(docs), home_first)
+def contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """Per player: signed line count, points and counted points of the given versions."""
     usable = F.col("reason").isNull() & F.col("all_star").isNull()
-    lines = classified.select(
-        "path", "stored_at",
-        F.posexplode_outer(F.when(usable, F.col("players"))).alias("pos", "p"))
+    lines = versions.where(usable).select(F.explode("players").alias("p"))
+    pts = lenient_int(F.col("p")["PTS"])
     return lines.select(
-        "path", "stored_at", "pos",
-        F.col("p").isNotNull().alias("has_line"),
         lenient_int(F.col("p")["PLAYER_ID"]).alias("player_id"),
-        lenient_int(F.col("p")["PTS"]).alias("pts"))
-
-
-def _summarise(rows: pd.DataFrame) -> dict:
-    lines = rows[rows["has_line"]]
-    out = {}
-    for pid, g in lines.groupby(lines["player_id"].astype("object").where(lines["player_id"].notna(), None),
-                                dropna=False):
-        key = None if pid is None or (isinstance(pid, float) and pd.isna(pid)) else int(pid)
-        pts = g["pts"].dropna()
-        out[key] = (len(g), int(pts.sum()) if len(pts) else 0, len(pts))
-    return out
-
-
-def _encode(summary: dict) -> str:
-    return ";".join(f"{'' if k is None else k},{a},{b},{c}" for k, (a, b, c) in summary.items())
-
-
-def _decode(text: str) -> dict:
-    out = {}
-    for part in filter(None, text.split(";")):
-        k, a, b, c = part.split(",")
-        out[None if k == "" else int(k)] = (int(a), int(b), int(c))
-    return out
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = pd.Timestamp(rows["stored_at"].max())
-    old_at, old = (None, {})
-    if state.exists:
-        old_at, text = state.get
-        old = _decode(text)
-    if old_at is not None and newest <= pd.Timestamp(old_at):
-        return
-    # Exact copies of one version repeat every (version, position) pair; keep one.
-    version = rows[pd.to_datetime(rows["stored_at"]) == newest].drop_duplicates(subset=["pos"])
-    new = _summarise(version)
-    deltas = {}
-    for k, (a, b, c) in old.items():
-        deltas[k] = (-a, -b, -c)
-    for k, (a, b, c) in new.items():
-        da, db, dc = deltas.get(k, (0, 0, 0))
-        deltas[k] = (da + a, db + b, dc + c)
-    state.update((pd.Timestamp(newest).isoformat(), _encode(new)))
-    out = [(k, a, b, c) for k, (a, b, c) in deltas.items() if (a, b, c) != (0, 0, 0)]
-    if out:
-        yield pd.DataFrame(out, columns=["player_id", "d_lines", "d_pts", "d_counted"]).astype(
-            {"player_id": "Int32", "d_lines": "int64", "d_pts": "int64", "d_counted": "int64"})
+        F.lit(sign).cast("bigint").alias("d_lines"),
+        (F.coalesce(pts, F.lit(0)) * sign).cast("bigint").alias("d_pts"),
+        F.when(pts.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("d_counted"))
 
 
 class CareerTotalsStream:
-    """``<root>/deltas`` holds signed per-player deltas, one folder per batch id."""
+    """``<root>/ingest`` holds the decoded version log; ``<root>/deltas`` the signed deltas."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.ingest = GameIngest(f"{self.root}/ingest", publish=False)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/deltas/batch_id={batch_id}")
+        spark = batch.sparkSession
+        seasons = self.ingest.process_batch(batch, batch_id)
+        if not seasons:
+            return
+        log = self.ingest.versions(spark, seasons)
+        new = log.where(F.col("batch_id") == batch_id)
+        earlier = log.where(F.col("batch_id") < batch_id).join(new.select("path"), "path", "left_semi")
+        replaced = earlier.join(
+            earlier.groupBy("path").agg(F.max("stored_at").alias("stored_at")), ["path", "stored_at"], "left_semi")
+        deltas = (contributions(new, 1).unionByName(contributions(replaced, -1))
+                  .groupBy("player_id").agg(*[F.sum(c).alias(c) for c in ("d_lines", "d_pts", "d_counted")]))
+        deltas.write.mode("overwrite").parquet(f"{self.root}/deltas/batch_id={batch_id}")
 
     def start(self, stream: DataFrame):
-        docs = stream.select("path", "stored_at", "body").where(is_game_json("path"))
-        deltas = (contributions(docs).groupBy("path").applyInPandasWithState(
-            _step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-        return (deltas.writeStream.foreachBatch(self.process_batch)
+        return (stream.writeStream.foreachBatch(self.process_batch)
                 .option("checkpointLocation", f"{self.root}/_checkpoint")
                 .trigger(availableNow=True).start())
 

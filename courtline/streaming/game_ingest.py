@@ -29,9 +29,10 @@ class GameIngest:
     ``<root>/_checkpoint`` the streaming checkpoint
     """
 
-    def __init__(self, root: str, home_first: bool = True):
+    def __init__(self, root: str, home_first: bool = True, publish: bool = True):
         self.root = root.rstrip("/")
         self.home_first = home_first
+        self.publish_table = publish
 
     @property
     def classified_path(self) -> str:
@@ -72,7 +73,12 @@ class GameIngest:
         newest = classified.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
         return classified.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def versions(self, spark: SparkSession, seasons=None) -> DataFrame | None:
+        """Every accepted document version (with its batch id), pruned to the given seasons."""
+        return self._classified(spark, seasons=seasons)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> list:
+        """Take in one micro-batch; returns the seasons its documents belong to."""
         spark = batch.sparkSession
         raw = batch.select("path", "stored_at", "body").where(is_game_json("path"))
         seasons = [r[0] for r in raw.select(season_from_path("path")).distinct().collect()]
@@ -90,8 +96,9 @@ class GameIngest:
         touched = [r[0] for r in self._classified(spark, seasons=seasons).where(F.col("batch_id") == batch_id)
                    .select("season").distinct().collect()]
         touched = [t for t in touched if t is not None]
-        if touched:
+        if touched and self.publish_table:
             self.publish(spark, touched, f"{self.root}/_staging/batch_id={batch_id}")
+        return seasons
 
     def publish(self, spark: SparkSession, seasons, staging: str | None = None) -> None:
         """Rewrite the given seasons of the box table from the resolved log.
