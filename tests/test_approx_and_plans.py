@@ -69,3 +69,9 @@ def test_scan_reads_only_needed_columns(spark, root):
     assert "ReadSchema: struct<pts:string,player_name:string>" in text or \
         "ReadSchema: struct<player_name:string,pts:string>" in text
     assert "PushedFilters: [IsNotNull(player_name), EqualTo(player_name,x)]" in text
+
+
+def test_typing_is_split_into_two_compiled_projections(spark, root):
+    text = plan_text(typed_lines(spark, root))
+    assert text.count("Project [") >= 2
+    assert "EvalPython" not in text
