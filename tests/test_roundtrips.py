@@ -106,3 +106,12 @@ def test_publish_copies_rows_per_season(spark, scratch):
     assert got == [(2000, 11, 11), (2001, 11, 11)]
     assert [d for d in sorted(os.listdir(f"{scratch}/dst")) if d.startswith("season=")] == \
         ["season=2000", "season=2001"]
+
+
+def test_append_adds_rows_to_existing_seasons(spark, scratch):
+    table = type_box_lines(golden_box_lines(spark))
+    path = f"{scratch}/box"
+    assert write_seasons(table, path, mode="append") == [2000]
+    write_seasons(table.where(F.col("player_name") == "Ash"), path, mode="append")
+    assert read_seasons(spark, path, [2000]).count() == 14
+    assert read_seasons(spark, path, [1999]).count() == 0
