@@ -93,9 +93,8 @@ class GameIngest:
         # A replayed batch rewrites exactly its own (season, batch id) folders.
         (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("season", "batch_id").parquet(self.classified_path))
-        touched = [r[0] for r in self._classified(spark, seasons=seasons).where(F.col("batch_id") == batch_id)
-                   .select("season").distinct().collect()]
-        touched = [t for t in touched if t is not None]
+        # The batch's versions belong to the seasons of its raw paths.
+        touched = [t for t in seasons if t is not None]
         if touched and self.publish_table:
             self.publish(spark, touched, f"{self.root}/_staging/batch_id={batch_id}")
         return seasons
