@@ -70,8 +70,10 @@ class GameIngest:
         classified = self._classified(spark, seasons=seasons)
         if classified is None:
             return None
+        # A version is taken only when newer than every earlier one and a replayed
+        # batch rewrites its own folder, so (path, stored_at) occurs once in the log.
         newest = classified.groupBy("path").agg(F.max("stored_at").alias("stored_at"))
-        return classified.join(newest, ["path", "stored_at"], "left_semi").dropDuplicates(["path", "stored_at"])
+        return classified.join(newest, ["path", "stored_at"], "left_semi")
 
     def versions(self, spark: SparkSession, seasons=None) -> DataFrame | None:
         """Every accepted document version (with its batch id), pruned to the given seasons."""
