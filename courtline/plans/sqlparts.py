@@ -6,6 +6,8 @@ can be checked against an independent engine.
 
 from __future__ import annotations
 
+from courtline.schemas import BOX_INT_NAMES, BOX_NAMES
+
 
 def lenient_int_sql(x: str) -> str:
     """Integer part of numeric text, null for other text or 32-bit overflow."""
@@ -34,16 +36,12 @@ def exact_mean_sql(total: str, count: str) -> str:
             f"((abs({total}) * 200 + {count}) // ({count} * 2)) / 100.0 END)")
 
 
-_INT_COLS = ["player_id", "pts", "oreb", "dreb", "reb", "ast", "stl", "blk", "to",
-             "ftm", "fta", "fgm", "fg3m", "fg3a"]
-_TEXT_COLS = ["min", "fga", "player_name", "team_id", "team_abbreviation", "start_position",
-              "plus_minus", "game_id"]
-_ORDER = ["player_id", "min", "pts", "oreb", "dreb", "reb", "ast", "stl", "blk", "to", "ftm",
-          "fta", "fgm", "fga", "fg3m", "fg3a", "player_name", "team_id", "team_abbreviation",
-          "start_position", "plus_minus", "game_id", "home_game"]
+_INT_COLS = BOX_INT_NAMES
+_ORDER = BOX_NAMES
 
 
-def _typed_expr(c: str, src: str = "") -> str:
+def typed_column_sql(c: str, src: str = "") -> str:
+    """One box column typed as the legacy import does, from its raw text."""
     q = f'{src}"{c}"'
     if c in _INT_COLS:
         return f'{lenient_int_sql(q)} AS "{c}"'
@@ -55,13 +53,10 @@ def _typed_expr(c: str, src: str = "") -> str:
 # The legacy lines typed as the import does, as a CTE named typed_lines.
 TYPED_LINES_CTE = (
     "typed_lines AS (SELECT "
-    + ", ".join(_typed_expr(c) for c in _ORDER)
+    + ", ".join(typed_column_sql(c) for c in _ORDER)
     + ", season FROM box_lines)"
 )
 
-_PS = "p"
-
-
 def _box_from_json(c: str) -> str:
     key = {"home_game": None}.get(c, c.upper())
     if c == "home_game":

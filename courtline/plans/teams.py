@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import teams
 from courtline.plans.careers import typed_lines
-from courtline.plans.sqlparts import _ORDER, _typed_expr, lenient_int_sql
+from courtline.plans.sqlparts import TYPED_LINES_CTE, lenient_int_sql, typed_column_sql
+from courtline.schemas import BOX_NAMES
 from courtline.sources.raw import read_table
 
 
@@ -45,7 +46,7 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return teams.head_to_head(teams.team_game_scores(read_table(spark, root, "box_lines")))
 
 
-_DISTINCT_TYPED = ("distinct_lines AS (SELECT " + ", ".join(_typed_expr(c) for c in _ORDER)
+_DISTINCT_TYPED = ("distinct_lines AS (SELECT " + ", ".join(typed_column_sql(c) for c in BOX_NAMES)
                    + ", season FROM (SELECT DISTINCT * FROM box_lines))")
 
 _SCORES = f"""{_DISTINCT_TYPED},
@@ -88,7 +89,6 @@ _ROSTERS = """rosters AS (SELECT team_abbreviation, season, player_id, min(playe
 
 
 def _with_typed(body: str) -> str:
-    from courtline.plans.sqlparts import TYPED_LINES_CTE
     return f"WITH {TYPED_LINES_CTE}, {body}"
 
 
