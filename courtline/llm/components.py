@@ -11,47 +11,45 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.shared import settled
 
-LINKS_AT_ONCE = 500_000
+LINKS_AT_ONCE = 1_000_000
 
 
-def _forest(links: list[tuple[list, list]]) -> pa.RecordBatch:
-    parent: dict[int, int] = {}
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(node, root) for every node that links connect to a smaller one; ``root`` is the smallest it reaches."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[:len(a)], place[len(a):]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
 
-    def root(x: int) -> int:
-        top = x
-        while parent.setdefault(top, top) != top:
-            top = parent[top]
-        while parent[x] != top:
-            parent[x], x = top, parent[x]
-        return top
 
-    for nodes, others in links:
-        for a, b in zip(nodes, others):
-            a, b = root(a), root(b)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    found = [(x, r) for x in list(parent) if (r := root(x)) != x]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([x for x, _ in found], pa.int64()), pa.array([r for _, r in found], pa.int64())],
-        names=["node", "root"])
+def forest_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in forest(a, b)], names=["node", "root"])
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, count = [], 0
     for batch in batches:
-        waiting.append((batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        waiting.append([batch.column(c).to_numpy() for c in (0, 1)])
         count += batch.num_rows
         if count >= LINKS_AT_ONCE:
-            yield _forest(waiting)
+            yield forest_batch(*map(np.concatenate, zip(*waiting)))
             waiting, count = [], 0
     if waiting:
-        yield _forest(waiting)
+        yield forest_batch(*map(np.concatenate, zip(*waiting)))
 
 
 def _state(stars: DataFrame) -> tuple:

@@ -13,6 +13,7 @@ of the whole fingerprints counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.components import connected_components
+from courtline.llm.components import connected_components, forest_batch
 from courtline.llm.shared import settled
 
 BITS = 64
@@ -29,6 +30,8 @@ HASH_SEED = 42
 # Upper-case ASCII letters map to lower case, all other bytes to themselves.
 LOWER_ASCII = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SHINGLES_AT_ONCE = 1 << 16
+# Fingerprints that are compared with another such block at once.
+BLOCK = 1024
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -69,41 +72,73 @@ def _mask(bits: list[int]) -> int:
     return _signed(sum(1 << b for b in bits))
 
 
-def _chains(difference: Column, start: int, max_distance: int) -> Column:
-    """Every chain of segments from ``start`` stays within its share of the distance."""
-    ring, within, chain = _ring(max_distance), F.lit(True), []
+def close_pairs(a: np.ndarray, b: np.ndarray, start: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which pairs of fingerprints are close, judged from the segment ``start`` of each pair.
+
+    Every chain of segments from ``start`` must stay within its share of the
+    distance.  The last chain is the whole ring, which makes it the full check.
+    """
+    ring, left = _ring(max_distance), np.arange(len(a))
+    difference = a ^ b
     for length in range(1, len(ring) + 1):
-        chain = chain + ring[(start + length - 1) % len(ring)]
+        chains = [_mask([bit for k in range(length) for bit in ring[(s + k) % len(ring)]]) for s in range(len(ring))]
         share = length * max_distance // len(ring)
-        within = within & (F.bit_count(difference.bitwiseAND(F.lit(_mask(chain)))) <= share)
-    return within
+        within = np.bitwise_count((difference[left] & np.array(chains)[start[left]]).view(np.uint64)) <= share
+        left = left[within]
+    return left
+
+
+def _verified(max_distance: int) -> Callable:
+    """Links between the fingerprints of two blocks, as a forest: a dense group leaves one link for each member."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = batch.column("start").to_numpy()
+            a, b = (batch.column(c) for c in ("a", "b"))
+            first_a, first_b = (c.offsets.to_numpy() for c in (a, b))
+            a, b = (c.values.to_numpy() for c in (a, b))
+            width = np.diff(first_b)
+            pairs = np.r_[0, np.cumsum(np.diff(first_a).astype(np.int64) * width)]
+            row = 0
+            while row < len(start):
+                end = max(row + 1, int(np.searchsorted(pairs, pairs[row] + BLOCK ** 2, "right")) - 1)
+                of = np.repeat(np.arange(row, end), np.diff(pairs[row:end + 1]))
+                at = np.arange(pairs[row], pairs[end]) - pairs[of]
+                left, right = a[first_a[of] + at // width[of]], b[first_b[of] + at % width[of]]
+                found = close_pairs(left, right, start[of], max_distance)
+                yield forest_batch(left[found], right[found])
+                row = end
+    return run
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs (a, b) of distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
+    """Links (node, root) that connect all ``fingerprint`` values which differ in at most ``max_distance`` bits.
 
-    A pair may come out more than once, once for each start on the ring.
+    Fingerprints with one join key travel in blocks of bounded size, and blocks
+    are compared with each other.  So a large group of close fingerprints
+    spreads over many tasks and is never written out pair by pair.
     """
     ring = _ring(max_distance)
     share = 2 * max_distance // len(ring)
-    own, near = [], []
-    for start in range(len(ring)):
-        second = ring[(start + 1) % len(ring)]
-        mask = F.lit(_mask(ring[start] + second if len(ring) > 1 else ring[start]))
-        flips = [_mask(list(bits)) for k in range(share + 1) for bits in combinations(second, k)]
-        value = F.col("fingerprint")
-        own.append(F.struct(F.lit(start).alias("start"), value.bitwiseAND(mask).alias("key")))
-        near += [F.struct(F.lit(start).alias("start"), value.bitwiseXOR(F.lit(flip)).bitwiseAND(mask).alias("key"))
-                 for flip in flips]
-    left = fingerprints.select(F.col("fingerprint").alias("a"), F.inline(F.array(*near)))
-    right = fingerprints.select(F.col("fingerprint").alias("b"), F.inline(F.array(*own)))
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    within = F.lit(False)
+    keys, flips = [], []
     for start in range(len(ring)):
-        within = within | ((left["start"] == start) & _chains(difference, start, max_distance))
-    return (left.join(right, (left["start"] == right["start"]) & (left["key"] == right["key"])
-                      & (F.col("a") < F.col("b")) & within)
-            .select("a", "b"))
+        second = ring[(start + 1) % len(ring)] if len(ring) > 1 else []
+        mask = F.lit(_mask(ring[start] + second))
+        keys.append(F.struct(F.lit(start).alias("start"), F.col("fingerprint").bitwiseAND(mask).alias("key")))
+        flips.append(F.array(*(F.lit(_mask(list(bits))) for k in range(share + 1) for bits in combinations(second, k))))
+    # Neighbours in this order share a key; a key with many fingerprints lies in several partitions.
+    order = ["start", "key", "fingerprint"]
+    placed = (fingerprints.select("fingerprint", F.inline(F.array(*keys)))
+              .repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK)))
+    blocks = settled(placed.groupBy("start", "key", "block").agg(F.collect_list("fingerprint").alias("members")))
+    visits = (blocks.select("start", F.col("key").alias("own_key"), F.col("block").alias("a_block"), F.col("members").alias("a"),
+                            F.explode(F.get(F.array(*flips), F.col("start"))).alias("flip"))
+              .withColumn("key", F.col("own_key").bitwiseXOR(F.col("flip")))
+              .where("key >= own_key"))
+    pairs = (visits.join(blocks.withColumnRenamed("members", "b"), ["start", "key"])
+             .where("key > own_key or a_block < block or (a_block = block and size(a) > 1)"))
+    return (pairs.repartition("start", "own_key", "key", "a_block", "block").select("start", "a", "b")
+            .mapInArrow(_verified(max_distance), "node long, root long"))
 
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:

@@ -1,12 +1,16 @@
 """Fingerprints and groups against a plain version over all pairs."""
 
 import os
+import random
 import re
 
+import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from courtline.llm.simhash_dedup import (close_fingerprints, hex_fingerprint, near_duplicate_documents,
+from courtline.llm import simhash_dedup
+from courtline.llm.simhash_dedup import (close_fingerprints, close_pairs, hex_fingerprint, near_duplicate_documents,
                                          without_near_duplicates)
 from tests.llm.brute import components
 
@@ -58,20 +62,41 @@ def test_repeated_and_missing_ids(spark):
     assert near_duplicate_documents(none).count() == 0 and without_near_duplicates(none).count() == 0
 
 
-def test_search_misses_no_close_pair(spark):
-    import random
+def made_up_fingerprints():
     rng = random.Random(11)
-    values = [0, (1 << 64) - 1]
+    values = {0, -1}
     for _ in range(40):
-        value = rng.getrandbits(64)
-        values.append(value)
-        values += [value ^ sum(1 << b for b in rng.sample(range(64), n)) for n in (1, 2, 3, 4, 5, 6)]
-    for distance in (0, 1, 3, 4, 6):
-        df = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in set(values)], "fingerprint long")
-        pairs = {(r.a, r.b) for r in close_fingerprints(df, distance).collect()}
-        signed = sorted(r.fingerprint for r in df.collect())
-        assert pairs == {(a, b) for i, a in enumerate(signed) for b in signed[i + 1:]
-                         if ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
+        value = rng.getrandbits(64) - (1 << 63)
+        values.add(value)
+        for n in (1, 2, 3, 4, 5, 6):
+            flip = sum(1 << b for b in rng.sample(range(64), n))
+            values.add(value ^ (flip - (1 << 64) if flip >> 63 else flip))
+    return sorted(values)
+
+
+def apart(a, b):
+    return ((a ^ b) & (1 << 64) - 1).bit_count()
+
+
+@pytest.mark.parametrize("distance", [0, 1, 3, 4, 6])
+def test_some_start_on_the_ring_finds_each_close_pair(distance):
+    values = made_up_fingerprints()
+    a, b = (np.array(v) for v in zip(*((a, b) for a in values for b in values if a < b)))
+    found = set()
+    for start in range(distance + 1):
+        kept = close_pairs(a, b, np.full(len(a), start), distance)
+        found |= set(zip(a[kept].tolist(), b[kept].tolist()))
+    assert found == {(x, y) for x, y in zip(a.tolist(), b.tolist()) if apart(x, y) <= distance}
+
+
+@pytest.mark.parametrize("distance,block", [(0, 1024), (1, 1024), (3, 2), (4, 3), (4, 1024), (6, 1024)])
+def test_search_connects_every_close_pair(spark, monkeypatch, distance, block):
+    monkeypatch.setattr(simhash_dedup, "BLOCK", block)
+    values = made_up_fingerprints()
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = [(r.node, r.root) for r in close_fingerprints(df, distance).collect()]
+    wanted = [(a, b) for i, a in enumerate(values) for b in values[i + 1:] if apart(a, b) <= distance]
+    assert components(values, links) == components(values, wanted)
 
 
 def test_given_documents(spark, data_root):
