@@ -53,7 +53,7 @@ def toxic_documents(spark: SparkSession, root: str, folds: int = 5) -> DataFrame
     """Toxicity of each document, learnt from the labels outside the held-out fold."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(id_fold(folds) != 0).join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_sample(docs.where(id_fold(folds) != 0), labels))
     scored = docs.select("doc_id", (id_fold(folds) == 0).alias("held_out"),
                          toxicity.scored(F.col("text"), model).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),

@@ -14,12 +14,15 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.shared import settled
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 # Word beginnings that count as features beside the whole word, so inflected forms share a weight.
@@ -78,21 +81,39 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["toxic", "features"])
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-          sample_rows: int = 8000, sample_chars: int = 8000, rounds: int = 400, step: float = 0.5,
-          sparsity: float = 2e-4) -> ToxicityModel:
-    """Fit the sentence weights on at most ``sample_rows`` labelled documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    label_column: str = "toxic", sample_rows: int = 8000, sample_chars: int = 8000) -> DataFrame:
+    """At most ``sample_rows`` distinct labelled texts, half of them from each label, to train on.
 
-    Half of the sample is taken from each label, in the order of a hash of the
-    text, from documents of up to ``sample_chars`` characters.  Only features
-    that are more frequent in toxic documents are fitted.  Without toxic
-    examples every document scores near zero.
+    Texts are taken in the order of their hash, from documents of up to
+    ``sample_chars`` characters.  Only hashes and ids are joined and sorted; the
+    texts of the chosen documents are fetched last.
+    """
+    half = sample_rows // 2
+    short = docs.where(F.length(text_column) <= sample_chars)
+    named = settled(short.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"))
+                    .join(labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")), "id")
+                    .where(F.col("toxic").isin(0, 1)).groupBy("toxic", "copy").agg(F.min("id").alias("id")))
+    chosen = []
+    for toxic, n in named.groupBy("toxic").count().collect():
+        # Hashes are spread evenly, so this leaves about twice as many rows as are sorted.
+        highest = min((1 << 63) - 1, int(2 * half / n * (1 << 64)) - (1 << 63))
+        chosen.append(named.where((F.col("toxic") == toxic) & (F.col("copy") <= highest)).orderBy("copy").limit(half))
+    picked = F.broadcast(reduce(DataFrame.union, chosen, named.limit(0)))
+    same = (short[id_column] == picked["id"]) & (F.xxhash64(short[text_column]) == picked["copy"])
+    return (short.join(picked, same).select(short[text_column].alias("text"), picked["toxic"], picked["copy"])
+            .dropDuplicates(["toxic", "copy"]).select("text", "toxic"))
+
+
+def train(sample: DataFrame, rounds: int = 400, step: float = 0.5, sparsity: float = 2e-4) -> ToxicityModel:
+    """Fit the sentence weights on a bounded sample of rows with ``text`` and ``toxic`` (0 or 1).
+
+    Rows without text or label are left out.  Only features that are more
+    frequent in toxic documents are fitted.  Without examples of both labels
+    every document scores near zero.
     """
-    usable = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & (F.length("text") <= sample_chars))
-    parts = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(sample_rows // 2)
-             for label in (0, 1)]
-    sample = parts[0].union(parts[1]).mapInArrow(_sentences, "toxic int, features array<int>").toArrow()
+    usable = sample.select("text", "toxic").where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
+    sample = usable.orderBy("text", "toxic").mapInArrow(_sentences, "toxic int, features array<int>").toArrow()
     labels = sample.column("toxic").to_numpy()
     lists = sample.column("features").combine_chunks()
     flat = lists.flatten().to_numpy(zero_copy_only=False)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from courtline.llm.queries import toxic_documents
-from courtline.llm.toxicity import scored, train
+from courtline.llm.toxicity import labelled_sample, scored, train
 
 SCHEMA = "doc_id long, text string, toxic int, score string, sentences int"
 
@@ -49,6 +49,16 @@ def test_without_examples_nothing_is_toxic(spark):
         assert spark.createDataFrame(made_up(6, 4), SCHEMA).where(scored(F.col("text"), model)["score"] >= 0.5).count() == 0
 
 
+def test_samples_are_bounded_and_hold_each_text_once(spark):
+    rows = made_up(60, 5) + [(500 + i, "the same text", 0, "clash", 0) for i in range(200)] + [(None, None, 1, "", 0)]
+    docs = spark.createDataFrame(rows + rows[:5], SCHEMA)
+    texts = [r.text for r in labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"), sample_rows=40).collect()]
+    assert len(texts) == len(set(texts)) == 40
+    whole = labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert sorted((r.text, r.toxic) for r in whole.collect()) == sorted({(r[1], r[2]) for r in rows if r[1]})
+    assert labelled_sample(docs.where("false"), docs.select("doc_id", "toxic")).collect() == []
+
+
 def test_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
