@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # White space as the vocabulary's own patterns know it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-WORDS_REMEMBERED = 800_000
+WORDS_REMEMBERED = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -144,7 +144,7 @@ class PrefixEncoder:
             else:
                 split.append(self.words(text))
         distinct = set(chain.from_iterable(split))
-        if len(self.ids_of) + len(distinct) > WORDS_REMEMBERED:
+        if len(self.ids_of) + len(distinct) > WORDS_REMEMBERED or len(self.stays) > WORDS_REMEMBERED:
             self.ids_of, self.names_of, self.stays = {}, {}, {}
         for special in self.special:
             self.ids_of[special], self.names_of[special] = self.packed_ids[special], special
@@ -160,7 +160,7 @@ def encoder(vocabulary: str) -> PrefixEncoder:
 
 
 RESULT = "struct<ids binary, n_tokens long, decoded string>"
-TEXTS_AT_ONCE = 4000
+TEXTS_AT_ONCE = 1000
 
 
 def encoded(text: Column, vocabulary_file: str) -> Column:
