@@ -21,7 +21,7 @@ from courtline.llm.suffix_dedup import readable, without_repeats
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.5 by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_sample(docs, labels))
     return docs.where(toxicity.scored(F.col("text"), model)["score"] < 0.5)
 
 
