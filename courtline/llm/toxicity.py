@@ -113,25 +113,31 @@ def train(sample: DataFrame, rounds: int = 400, step: float = 0.5, sparsity: flo
     every document scores near zero.
     """
     usable = sample.select("text", "toxic").where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    sample = usable.orderBy("text", "toxic").mapInArrow(_sentences, "toxic int, features array<int>").toArrow()
-    labels = sample.column("toxic").to_numpy()
-    lists = sample.column("features").combine_chunks()
+    found = usable.orderBy("text", "toxic").mapInArrow(_sentences, "toxic int, features array<int>").toArrow()
+    labels, lists = found.column("toxic").to_numpy(), found.column("features").combine_chunks()
+    del found
     flat = lists.flatten().to_numpy(zero_copy_only=False)
     if not len(flat) or not labels.any() or labels.all():
         return ToxicityModel({})
-    doc = np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy()))
-    sentence = np.cumsum(flat < 0) - (flat < 0)
-    sentence_doc = doc[flat < 0]
-    return ToxicityModel(_fit(labels, sentence_doc, sentence[flat >= 0], flat[flat >= 0], rounds, step, sparsity))
+    ends = np.flatnonzero(flat < 0)
+    sentence_doc = np.searchsorted(lists.offsets.to_numpy(), ends, "right") - 1
+    sentence = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=-1) - 1)
+    return ToxicityModel(_fit(labels, sentence_doc, sentence, flat[flat >= 0], rounds, step, sparsity))
 
 
 def _fit(labels: np.ndarray, sentence_doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray,
          rounds: int, step: float, sparsity: float) -> dict[int, float]:
     """Gradient descent on the noisy-or likelihood with a soft threshold on the weights."""
     toxic = labels == 1
-    pairs = np.unique(np.stack([sentence_doc[sentence], feature]), axis=1)
-    seen = np.bincount(pairs[1][toxic[pairs[0]]], minlength=FEATURES) / toxic.sum()
-    usual = np.bincount(pairs[1][~toxic[pairs[0]]], minlength=FEATURES) / (~toxic).sum()
+    # Each document counts once for a feature; a pair of both is one number here, which keeps the sort small.
+    pairs = sentence_doc[sentence] * FEATURES + feature
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    of_toxic = toxic[pairs // FEATURES]
+    pairs %= FEATURES
+    seen = np.bincount(pairs[of_toxic], minlength=FEATURES) / toxic.sum()
+    usual = np.bincount(pairs[~of_toxic], minlength=FEATURES) / (~toxic).sum()
+    del pairs, of_toxic
     telling = np.flatnonzero((seen * toxic.sum() >= 3) & (seen > 3 * usual))
     place = np.full(FEATURES, -1)
     place[telling] = np.arange(len(telling))
