@@ -180,10 +180,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shorter texts stay whole; equal rows are each other's repeats.
     """
     spans = repeated_starts(docs, id_column, text_column, length).withColumnRenamed("doc", "cut_doc")
-    rows = docs.select(F.struct("*").alias("row"), _key(id_column, text_column).alias("doc"),
-                       F.col(text_column).cast("binary").alias("bytes"))
+    rows = docs.select(F.struct("*").alias("row"), _key(id_column, text_column).alias("doc"))
     joined = rows.join(spans, rows["doc"] == spans["cut_doc"], "left")
-    return joined.select("row", _cut(length, F.col("bytes"), F.col("spans")).alias("cut"))
+    text = F.col("row")[text_column].cast("binary")
+    return joined.select("row", _cut(length, text, F.col("spans")).alias("cut"))
 
 
 def readable(kept: Column) -> Column:
