@@ -69,8 +69,16 @@ def classify_games(decoded: DataFrame, home_first: bool = True) -> DataFrame:
 
 
 def game_rejects(classified: DataFrame) -> DataFrame:
-    """(path, stored_at, reason) for documents that cannot be used."""
-    return classified.where(F.col("reason").isNotNull()).select("path", "stored_at", "reason")
+    """(path, reason, season) for documents that cannot be used."""
+    return classified.where(F.col("reason").isNotNull()).select("path", "reason", "season")
+
+
+def one_document_per_game(classified: DataFrame) -> DataFrame:
+    """Usable documents, and of a game stored under several paths only the one written last."""
+    usable = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
+    game = F.coalesce(F.nullif(F.regexp_extract("path", r"([^/]*)-[^/]*$", 1), F.lit("")), F.col("path"))
+    newest = usable.groupBy(game.alias("game")).agg(F.max(F.struct("stored_at", "path")).alias("v")).select("v.path")
+    return usable.join(newest, "path", "left_semi")
 
 
 def all_star_games(classified: DataFrame) -> DataFrame:

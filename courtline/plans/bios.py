@@ -13,7 +13,7 @@ from courtline.plans.sqlparts import TYPED_LINES_CTE, lenient_int_sql
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES
 from courtline.sources.csv import read_bio_csv, write_bio_csv
 from courtline.sources.raw import read_table
-from courtline.sources.seasons import cluster_by_season, write_seasons
+from courtline.sources.seasons import has_data, write_seasons
 from courtline.workspace import new_work_dir
 
 DEFAULT_FIRST, DEFAULT_LAST = 1996, 2018
@@ -47,8 +47,8 @@ def build_player_bios_into(spark: SparkSession, root: str, out: str, first: int
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(bios.bio_table(entries), f"{out}/player_bios", mode="replace", seasons=span,
                   cluster=["player_id"])
-    (decoded.where(F.col("reason").isNotNull()).select("listing", "season", "stored_at", "reason")
-     .write.mode("overwrite").parquet(f"{out}/rejects"))
+    write_seasons(decoded.where(F.col("reason").isNotNull()).select("listing", "stored_at", "reason", "season"),
+                  f"{out}/rejects", mode="replace", seasons=span)
     return spark.read.parquet(f"{out}/player_bios").select(*BIO_NAMES, "season")
 
 
@@ -68,20 +68,24 @@ def player_season_updates(spark: SparkSession, root: str) -> DataFrame:
     return bios.bio_entries(bios.decode_bios(read_table(spark, root, "bio_docs")))
 
 
-def upsert_player_seasons(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all listing versions into a per-(player, season) table; the newest version wins."""
-    table = new_work_dir(spark, "player-seasons")
-    merged = bios.merge_player_seasons(None, player_season_updates(spark, root))
-    cluster_by_season(merged, "player_id").write.partitionBy("season").parquet(table)
+def upsert_player_seasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge all listing versions into the per-(player, season) table at ``out``; the newest version wins.
+
+    By default a fresh table is made.
+    """
+    table = out or new_work_dir(spark, "player-seasons")
+    current = spark.read.parquet(table) if has_data(spark, table) else None
+    merged = bios.merge_player_seasons(current, player_season_updates(spark, root))
+    write_seasons(merged, table, mode="replace", cluster=["player_id"])
     return spark.read.parquet(table).select("player_id", "season", "games_played", "pts", "stored_at")
 
 
-def export_bio_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export the bio table (all seasons) as headerless CSV per season and read it back."""
-    work = new_work_dir(spark, "bio-csv")
+def export_bio_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the bio table (all seasons) to ``out`` as headerless CSV per season and read it back."""
+    out = out or new_work_dir(spark, "bio-csv")
     table = bios.bio_table(current_bio_entries(spark, root))
-    write_bio_csv(table, f"{work}/csv")
-    return read_bio_csv(spark, f"{work}/csv").select("player_id", "player_name", "college", "pts", "season")
+    write_bio_csv(table, out)
+    return read_bio_csv(spark, out).select("player_id", "player_name", "college", "pts", "season")
 
 
 def bio_box_points_check(spark: SparkSession, root: str) -> DataFrame:

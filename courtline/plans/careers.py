@@ -46,14 +46,14 @@ def career_points_for_name(spark: SparkSession, root: str, name: str | None = No
     return careers.career_points_for_name(typed_lines(spark, root, name), name)
 
 
-def career_averages(spark: SparkSession, root: str) -> DataFrame:
-    """Rebounds per game per name, rounded to two places, best first."""
-    return careers.career_averages(typed_lines(spark, root))
+def career_averages(spark: SparkSession, root: str, stat: str = "reb") -> DataFrame:
+    """A stat (rebounds) per game per name, rounded to two places, best first."""
+    return careers.career_averages(typed_lines(spark, root), stat)
 
 
-def threshold_game_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Triple-doubles per name, most first."""
-    return careers.threshold_game_counts(typed_lines(spark, root))
+def threshold_game_counts(spark: SparkSession, root: str, pts: int = 9, reb: int = 9, ast: int = 9) -> DataFrame:
+    """Games with all three stats above their bounds (triple-doubles) per name, most first."""
+    return careers.threshold_game_counts(typed_lines(spark, root), {"pts": pts, "reb": reb, "ast": ast})
 
 
 def double_doubles(spark: SparkSession, root: str) -> DataFrame:
@@ -67,20 +67,20 @@ def rank_within_game(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("game_id", "player_id", "player_name", "pts", "rank")
 
 
-def top_ranks_per_game(spark: SparkSession, root: str) -> DataFrame:
-    """Lines holding the two best distinct point totals of each game."""
-    top = careers.top_ranks_per_game(typed_lines(spark, root), 2)
+def top_ranks_per_game(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Lines holding the ``n`` best distinct point totals of each game."""
+    top = careers.top_ranks_per_game(typed_lines(spark, root), n)
     return top.select("game_id", "player_id", "player_name", "pts", "rank")
 
 
-def top_rank_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How often each name was among a game's two best scorers, most first."""
-    return careers.top_rank_counts(typed_lines(spark, root), 2)
+def top_rank_counts(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """How often each name was among a game's ``n`` best scorers, most first."""
+    return careers.top_rank_counts(typed_lines(spark, root), n)
 
 
-def single_game_leaders(spark: SparkSession, root: str) -> DataFrame:
-    """The ten highest-scoring single-game lines."""
-    return careers.single_game_leaders(typed_lines(spark, root), "pts", 10)
+def single_game_leaders(spark: SparkSession, root: str, stat: str = "pts", k: int = 10) -> DataFrame:
+    """The ``k`` best single-game lines by one stat."""
+    return careers.single_game_leaders(typed_lines(spark, root), stat, k)
 
 
 def player_game_log(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:

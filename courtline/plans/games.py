@@ -67,7 +67,7 @@ def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int |
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(lines, f"{out}/box_scores", mode="replace", seasons=span, present=present,
                   cluster=["game_id"])
-    games.game_rejects(classified).write.mode("overwrite").parquet(f"{out}/rejects")
+    write_seasons(games.game_rejects(classified), f"{out}/rejects", mode="replace", seasons=span)
     return spark.read.parquet(f"{out}/box_scores").select(*BOX_NAMES, "season")
 
 
@@ -158,25 +158,25 @@ def rebuild_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     return spark.read.parquet(f"{work}/box_scores").select("season", "game_id", "player_id", "pts")
 
 
-def export_box_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export the imported box table as headerless CSV per season and read it back."""
-    work = new_work_dir(spark, "box-csv")
-    write_box_csv(typed_lines(spark, root), f"{work}/csv")
-    return read_box_csv(spark, f"{work}/csv").select("player_id", "player_name", "game_id", "pts", "season")
+def export_box_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the imported box table to ``out`` as headerless CSV per season and read it back."""
+    out = out or new_work_dir(spark, "box-csv")
+    write_box_csv(typed_lines(spark, root), out)
+    return read_box_csv(spark, out).select("player_id", "player_name", "game_id", "pts", "season")
 
 
-def publish_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the imported box table to a second location and compare row counts per season."""
+def publish_dataset(spark: SparkSession, root: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Publish the imported box table to ``out`` (default: a fresh folder) and compare row counts per season."""
     work = new_work_dir(spark, "publish")
     import_box_lines_into(spark, root, f"{work}/source/box_score")
-    return publish_table(spark, f"{work}/source/box_score", f"{work}/target/box_score")
+    return publish_table(spark, f"{work}/source/box_score", out or f"{work}/target/box_score", replace)
 
 
-def archive_game_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Store the game documents in a JSON Lines archive, latest payload per key."""
-    work = new_work_dir(spark, "archive")
-    archive_payloads(read_table(spark, root, "game_files").select("path", "stored_at", "body"), f"{work}/archive")
-    return read_archive(spark, f"{work}/archive").select("key", "payload", "season")
+def archive_game_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the game documents into the JSON Lines archive at ``out`` (default: a new one), latest payload per key."""
+    out = out or new_work_dir(spark, "archive")
+    archive_payloads(read_table(spark, root, "game_files").select("path", "stored_at", "body"), out)
+    return read_archive(spark, out).select("key", "payload", "season")
 
 
 def encode_game_payloads(spark: SparkSession, root: str) -> DataFrame:

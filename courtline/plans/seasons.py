@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import seasons
+from courtline.operators.games import one_document_per_game, player_lines
 from courtline.plans.careers import typed_lines
 from courtline.plans.sqlparts import BUILT_LINES_CTE, TYPED_LINES_CTE
 from courtline.sources.raw import read_table
@@ -36,10 +37,11 @@ def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per team and season: games, totals and points per game from the archive-built lines."""
-    from courtline.plans.games import built_lines
+    """Per team and season: games, totals and points per game from the archive; a game stored twice counts once."""
+    from courtline.plans.games import classified_documents
 
-    return seasons.team_season_totals(built_lines(spark, root))
+    documents = one_document_per_game(classified_documents(spark, root))
+    return seasons.team_season_totals(player_lines(documents))
 
 
 def scoring_streaks(spark: SparkSession, root: str, floor: int = 20) -> DataFrame:
@@ -73,7 +75,8 @@ best AS (SELECT season, stat, max(value) AS value FROM long WHERE value IS NOT N
 SELECT DISTINCT l.season, l.stat, l.value, l.game_id, l.player_id
 FROM long l JOIN best b ON l.season = b.season AND l.stat = b.stat AND l.value = b.value"""
 
-TEAM_SEASON_TOTALS_SQL = f"""WITH {BUILT_LINES_CTE}
+# The lines of one document per game.
+TEAM_SEASON_TOTALS_SQL = f"""WITH {BUILT_LINES_CTE.replace("FROM kept_docs),", "FROM game_docs),")}
 SELECT team_abbreviation, season, count(DISTINCT game_id) AS games, sum(pts)::BIGINT AS pts,
   sum(reb)::BIGINT AS reb, sum(ast)::BIGINT AS ast, sum(stl)::BIGINT AS stl, sum(blk)::BIGINT AS blk,
   sum("to")::BIGINT AS "to",

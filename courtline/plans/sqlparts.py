@@ -95,6 +95,10 @@ kept_docs AS (
   WHERE reason IS NULL
     AND NOT coalesce(json_extract_string(body, '$.TeamStats[0].TEAM_CITY') = 'Team', false)
     AND home NOT IN ('WST', 'EST')),
+game_docs AS (
+  SELECT * FROM kept_docs QUALIFY row_number() OVER (
+    PARTITION BY coalesce(nullif(regexp_extract(path, '([^/]*)-[^/]*$', 1), ''), path)
+    ORDER BY stored_at DESC, path DESC) = 1),
 exploded AS (
   SELECT season, home, unnest(from_json(json_extract(body, '$.PlayerStats'), '["json"]')) AS p
   FROM kept_docs),

@@ -1,4 +1,8 @@
-"""Streaming jobs over the raw tables: each run takes every row that has arrived, then stops."""
+"""Streaming jobs over the raw tables: each run takes every row that has arrived, then stops.
+
+A job given the same ``out`` folder again goes on where it stopped and takes
+only what has arrived since; by default it starts anew in a fresh folder.
+"""
 
 from __future__ import annotations
 
@@ -14,30 +18,30 @@ from courtline.streaming.games_per_day import GamesPerDayStream
 from courtline.workspace import new_work_dir
 
 
-def incremental_game_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_game_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest the stored game documents as a stream into the box table."""
-    ingest = GameIngest(new_work_dir(spark, "game-ingest"))
+    ingest = GameIngest(out or new_work_dir(spark, "game-ingest"))
     ingest.run(stream_table(spark, root, "game_files"))
     return ingest.table(spark).select("game_id", "player_id", "season", "pts")
 
 
-def streaming_career_totals(spark: SparkSession, root: str) -> DataFrame:
+def streaming_career_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Career lines and points per player id, kept current as documents stream in."""
-    job = CareerTotalsStream(new_work_dir(spark, "career-stream"))
+    job = CareerTotalsStream(out or new_work_dir(spark, "career-stream"))
     job.run(stream_table(spark, root, "game_files"))
     return job.totals(spark)
 
 
-def streaming_games_per_day(spark: SparkSession, root: str) -> DataFrame:
+def streaming_games_per_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct archived games per game day as documents stream in."""
-    job = GamesPerDayStream(new_work_dir(spark, "games-per-day"))
+    job = GamesPerDayStream(out or new_work_dir(spark, "games-per-day"))
     job.run(stream_table(spark, root, "game_files"))
     return job.counts(spark)
 
 
-def incremental_bio_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_bio_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest bio listings as a stream, keeping one current row per player and season."""
-    ingest = BioIngest(new_work_dir(spark, "bio-ingest"))
+    ingest = BioIngest(out or new_work_dir(spark, "bio-ingest"))
     ingest.run(stream_table(spark, root, "bio_docs"))
     return ingest.table(spark).select("player_id", "season", "games_played", "stored_at")
 

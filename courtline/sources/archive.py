@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.sources.seasons import cluster_by_season, has_data
 from courtline.workspace import new_work_dir
 
+# Write times keep their microseconds, so the newer of two close payloads wins.
+TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("payload", T.StringType()),
@@ -27,16 +31,9 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
     return df.groupBy("key").agg(newest).select("key", "v.stored_at", "v.payload", "v.season")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(target)
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive's records: key, payload, stored_at and season (text)."""
-    return spark.read.schema(ARCHIVE_SCHEMA).json(path)
+    return spark.read.schema(ARCHIVE_SCHEMA).options(**TIME_FORMAT).json(path)
 
 
 def archive_payloads(docs: DataFrame, path: str) -> None:
@@ -44,23 +41,25 @@ def archive_payloads(docs: DataFrame, path: str) -> None:
 
     A key already archived keeps whichever payload is newer, so rerunning with
     rows already stored changes nothing.  Only the seasons touched by ``docs``
-    are rewritten.
+    are rewritten; keys without a season form a group of their own.
     """
     spark = docs.sparkSession
     incoming = docs.select(
         F.col("path").alias("key"),
         F.col("body").alias("payload"),
         "stored_at",
-        F.get(F.split("path", "/"), 1).alias("season"),
+        F.nullif(F.get(F.split("path", "/"), 1), F.lit("")).alias("season"),
     )
-    if _has_data(spark, path):
-        touched = incoming.select("season").distinct()
-        current = read_archive(spark, path).join(touched, "season", "left_semi")
+    if has_data(spark, path):
+        # A list of seasons lets the scan skip the folders of all others.
+        touched = [r.season for r in incoming.select("season").distinct().collect()]
+        named = F.col("season").isin([s for s in touched if s is not None])
+        current = read_archive(spark, path).where(named | F.col("season").isNull() if None in touched else named)
         incoming = incoming.unionByName(current)
     merged = _latest_per_key(incoming)
     staging = new_work_dir(spark, "archive-stage")
-    merged.write.partitionBy("season").json(staging)
-    (read_archive(spark, staging).write.mode("overwrite")
+    merged.write.options(**TIME_FORMAT).partitionBy("season").json(staging)
+    (cluster_by_season(read_archive(spark, staging)).write.mode("overwrite").options(**TIME_FORMAT)
      .option("partitionOverwriteMode", "dynamic").partitionBy("season").json(path))
 
 
@@ -68,12 +67,19 @@ def publish_dataset(spark: SparkSession, source: str, target: str, replace: bool
     """Copy one season-partitioned Parquet table to ``target``, keeping its layout.
 
     An existing target is refused unless ``replace`` is set, which replaces
-    exactly the seasons being published.  Write errors propagate.  Returns
+    exactly the seasons being published.  A target season that the source no
+    longer has is refused too, since the result would not equal the source.
+    Write errors propagate.  Returns
     per-season row counts at source and target.
     """
     src = spark.read.parquet(source)
     writer = src.write.partitionBy("season")
     if replace:
+        if has_data(spark, target):
+            left = spark.read.parquet(target).select("season").distinct().join(
+                src.select("season").distinct(), "season", "left_anti").collect()
+            if left:
+                raise ValueError(f"{target} holds seasons that {source} lacks: {sorted(r.season for r in left)}")
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("error")

@@ -17,9 +17,11 @@ from courtline.sources.seasons import cluster_by_season
 from courtline.schemas import BIO_COLUMNS, BIO_NAMES, BIO_TEXT, BOX_NAMES, BOX_TEXT
 
 # Writer and reader settings for RFC 4180: quote and escape are both the double
-# quote, blanks are kept, nulls are empty fields.
+# quote, blanks are kept, nulls are empty fields.  The line break is named, as a
+# guess from the first one would go wrong where a quoted field holds another kind.
 CSV_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "nullValue": "",

@@ -41,11 +41,14 @@ def cluster_by_season(df: DataFrame, *keys: str) -> DataFrame:
     return out.sortWithinPartitions("season", *[F.col(k).asc_nulls_last() for k in keys]) if keys else out
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _season_exists(spark: SparkSession, path: str, season: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/season={season}")
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(target)
+    return has_data(spark, f"{path}/season={season}")
 
 
 def write_seasons(
@@ -74,8 +77,8 @@ def write_seasons(
     if present is None:
         staging = staging or new_work_dir(spark, "stage")
         df.write.mode("overwrite").partitionBy("season").parquet(staging)
-        staged = spark.read.parquet(staging)
-        written = sorted(r[0] for r in staged.select("season").distinct().collect())
+        staged = spark.read.schema(df.schema).parquet(staging)
+        written = sorted(r[0] for r in staged.select("season").distinct().collect() if r[0] is not None)
         data = staged.select(*df.columns)
     else:
         written = sorted(set(present))
@@ -94,7 +97,10 @@ def write_seasons(
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season").parquet(path))
         empty = df.select(*[c for c in df.columns if c != "season"]).limit(0)
-        for season in sorted(set(seasons or []) - set(written)):
+        without_rows = sorted(set(seasons or []) - set(written))
+        stale = [s for s in without_rows if _season_exists(spark, path, s)]
+        # One empty season keeps a table without any rows readable.
+        for season in stale or ([] if written or has_data(spark, path) else without_rows[:1] or [0]):
             empty.write.mode("overwrite").parquet(f"{path}/season={season}")
     else:
         raise ValueError(f"unknown mode {mode!r}")
