@@ -52,6 +52,11 @@ class Depths:
         """Number of initial buckets that start and end inside one string of the full length."""
         return self.length - self.gram + 1
 
+    @property
+    def run(self) -> int:
+        """Number of neighbouring starts that travel together; what their strings share has the largest depth."""
+        return min(32, self.length - self.whole + 1)
+
 
 def refined_ids(data: np.ndarray, depths: Depths) -> tuple[np.ndarray, np.ndarray]:
     """Identifiers at depth ``gram`` and at depth ``whole`` for every position that has them."""
@@ -65,11 +70,6 @@ def refined_ids(data: np.ndarray, depths: Depths) -> tuple[np.ndarray, np.ndarra
         depth *= 2
 
 
-def window_ids(whole_ids: np.ndarray, starts: np.ndarray, depths: Depths) -> np.ndarray:
-    """Identifiers of the full-length strings at ``starts``."""
-    return refine(whole_ids[starts], whole_ids[starts + (depths.length - depths.whole)])
-
-
 def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     """Minimum of every run of ``window`` neighbouring values."""
     n = len(values)

@@ -10,9 +10,10 @@ buckets are refined step by step and dropped as soon as one member is left:
 2. Buckets with several members are sorted by the identifiers at the later
    offsets that make up the anchor's surroundings.  Members with equal
    surroundings repeat in full.
-3. What is left lies at the edges of repeated passages.  There each single
-   start is told apart by its own full-length identifier, made from the same
-   refined identifiers.
+3. What is left lies at the edges of repeated passages.  There neighbouring
+   starts form runs, sorted by the refined identifier of the bytes that all
+   strings of a run share.  Only in buckets with several members is each single
+   start told apart, by the few bytes before and after the shared ones.
 
 Identifiers come from the text alone, so shuffles carry identifiers and
 positions, and the text itself moves only to the documents' final join.
@@ -27,11 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.byte_buckets import Depths, anchors, pieces, refined_ids, window_ids
+from courtline.llm.byte_buckets import Depths, anchors, pieces, refine, refined_ids
 from courtline.llm.shared import written
 
-# Starts with neighbouring distances to their anchor travel together; a busy anchor spreads over many tasks.
-STARTS_AT_ONCE = 32
 CUT = "struct<n_bytes long, n_removed long, n_spans long, kept binary>"
 
 
@@ -63,27 +62,37 @@ def _anchor_rows(depths: Depths) -> Callable:
 
 
 def _start_rows(depths: Depths) -> Callable:
-    """Identifiers of the full-length strings at the starts asked for, grouped by distance to the anchor."""
+    """Runs of neighbouring starts, each with the identifier of the bytes that all its strings share.
+
+    Start ``base - place`` lies in a run for every ``place`` from ``low`` to
+    ``high``.  Its string is the last ``place`` bytes of ``before``, the shared
+    bytes, and the first bytes of ``after``.
+    """
+    run_length = depths.run
+    shared = depths.length - run_length + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, found = [], []
             for i, (text, asked) in enumerate(zip(batch.column("bytes"), batch.column("asked"))):
-                data = _bytes(text)
+                data = text.as_py() or b""
                 for ask in asked.as_py():
                     first, last, at = ask["first"], ask["last"], ask["at"]
-                    _, whole = refined_ids(data[first: last + depths.length], depths)
-                    ids = _signed(window_ids(whole, np.arange(last - first + 1), depths))
-                    group = (at - np.arange(first, last + 1)) // STARTS_AT_ONCE
-                    edges = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(group)]
-                    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    _, whole = refined_ids(np.frombuffer(data, np.uint8)[first: last + depths.length], depths)
+                    number = np.arange((at - last) // run_length, (at - first) // run_length + 1)
+                    base = at - number * run_length
+                    ids = refine(whole[base - first], whole[base - first + shared - depths.whole])
+                    keys = _signed(refine(ids, number.astype(np.uint64)))
+                    low, high = np.maximum(0, base - last), np.minimum(run_length - 1, base - first)
+                    for key, b, lo, hi in zip(keys.tolist(), base.tolist(), low.tolist(), high.tolist()):
                         row.append(i)
-                        found.append((ask["bucket"], int(group[a]), first + a, ids[a:b]))
+                        found.append((key, b, lo, hi, data[b - hi: b],
+                                      data[b + shared: b - lo + depths.length]))
             if found:
-                bucket, group, first, ids = zip(*found)
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(row)), pa.array(bucket, pa.int64()),
-                     pa.array(group, pa.int32()), pa.array(first, pa.int32()), pa.array(ids, pa.list_(pa.int64()))],
-                    names=["doc", "bucket", "group", "first", "ids"])
+                    [batch.column("doc").take(pa.array(row)), *(pa.array(c, t) for c, t in zip(zip(*found), types))],
+                    names=["doc", "key", "base", "low", "high", "before", "after"])
     return run
 
 
@@ -115,32 +124,38 @@ def repeated_starts(docs: DataFrame, id_column: str, text_column: str, length: i
     # One member stands for all with the same surroundings; the others need no second look.
     asked = (told.where((F.col("members") == 1) | (F.col("chosen") == F.struct("doc", "first")))
              .groupBy("doc").agg(F.collect_list(F.struct("bucket", "first", "last", "at")).alias("asked")))
-    starts = (texts.join(asked, "doc").mapInArrow(
-        _start_rows(depths), f"doc {doc}, bucket long, group int, first int, ids array<long>")
-        .repartition("bucket", "group"))
-    same = Window.partitionBy("bucket", "group", "id")
-    edges = (starts.select("doc", "bucket", "group", "first", F.posexplode("ids").alias("place", "id"))
-             .withColumn("members", F.count(F.lit(1)).over(same)).where("members > 1")
-             .groupBy("bucket", "group", "doc", "first").agg(F.collect_list("place").alias("places"))
-             .select("doc", F.explode(_ranges(F.col("first"), F.col("places"))).alias("range"))
+    runs = (texts.join(asked, "doc").mapInArrow(
+        _start_rows(depths),
+        f"doc {doc}, key long, base int, low int, high int, before binary, after binary").repartition("key"))
+    # A run whose shared bytes occur once holds no repeat; in the others each start is told apart.
+    place, before, after = F.col("place"), F.col("before"), F.col("after")
+    rest = F.xxhash64(F.substring(before, F.length(before) - place + 1, place),
+                      F.substring(after, F.lit(1), F.lit(depths.run - 1) - place))
+    edges = (runs.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("members > 1")
+             .select("doc", "key", "base", "before", "after", F.explode(F.sequence("low", "high")).alias("place"))
+             .select("doc", "key", "base", "place", rest.alias("rest"))
+             .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key", "place", "rest")))
+             .where("members > 1")
+             .groupBy("key", "doc", "base").agg(F.collect_list(F.col("base") - place).alias("starts"))
+             .select("doc", F.explode(_ranges(F.col("starts"))).alias("range"))
              .select("doc", "range.first", "range.last"))
     return (settled_starts.union(edges).groupBy("doc")
             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
 
-def _ranges(first: Column, places: Column) -> Column:
-    """Neighbouring places as (first, last) ranges."""
+def _ranges(starts: Column) -> Column:
+    """Neighbouring starts as (first, last) ranges."""
     @F.arrow_udf("array<struct<first int, last int>>")
-    def of(firsts: pa.Array, lists: pa.Array) -> pa.Array:
+    def of(lists: pa.Array) -> pa.Array:
         out = []
-        for start, found in zip(firsts.to_pylist(), lists):
-            place = np.sort(found.values.to_numpy())
-            breaks = np.flatnonzero(np.diff(place) > 1)
-            out.append([{"first": start + a, "last": start + b} for a, b in
-                        zip(place[np.r_[0, breaks + 1]].tolist(), place[np.r_[breaks, len(place) - 1]].tolist())])
+        for found in lists:
+            start = np.sort(found.values.to_numpy())
+            breaks = np.flatnonzero(np.diff(start) > 1)
+            out.append([{"first": a, "last": b} for a, b in
+                        zip(start[np.r_[0, breaks + 1]].tolist(), start[np.r_[breaks, len(start) - 1]].tolist())])
         return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
-    return of(first, places)
+    return of(starts)
 
 
 def _cut(length: int, text: Column, spans: Column) -> Column:
