@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 
+from courtline.llm import embedding_dedup
 from courtline.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.brute import components
 
@@ -63,3 +64,12 @@ def test_given_vectors(spark, data_root):
 
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_bucket_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=32)
+    rows = [(i, (centre + rng.normal(size=32) * 0.25).astype(np.float32).tolist(), "a") for i in range(200)]
+    df = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA)
+    assert found(near_duplicate_vectors(df, tables=16, probes=8)) == expected(rows)
