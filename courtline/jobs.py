@@ -72,4 +72,9 @@ JOBS = {
     "streaming_games_per_day": streams.streaming_games_per_day,
     "incremental_bio_ingest": streams.incremental_bio_ingest,
     "resolve_player_identities": identities.resolve_player_identities,
+    "box_arithmetic_check": checks.box_arithmetic_check,
+    "document_corrections": checks.document_corrections,
+    "player_games": games.player_games,
+    "team_game_log": games.team_game_log,
+    "player_season_bio_join": bios.player_season_bio_join,
 }

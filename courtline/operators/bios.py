@@ -15,7 +15,8 @@ BIO_LIST = "LeagueDashPlayerBioStats"
 
 def decode_bios(listings: DataFrame) -> DataFrame:
     """Add the decoded ``doc`` and the reject ``reason`` (null when usable)."""
-    decoded = listings.withColumn("doc", decode_bio_document("body"))
+    # Unpacking from an array keeps filters above this step, so each body is parsed once.
+    decoded = listings.withColumn("doc", F.explode(F.array(decode_bio_document("body"))))
     d = F.col("doc")
     reason = (F.when(d.isNull() | d[CORRUPT].isNotNull(), F.lit("unparsable"))
               .when(d[BIO_LIST].isNull(), F.lit("no_bio_list")))
@@ -73,3 +74,13 @@ def merge_player_seasons(current: DataFrame | None, updates: DataFrame) -> DataF
     return (rows.groupBy("player_id", "season").agg(newest)
             .select("player_id", "season", "_v.stored_at", "_v.listing", "_v.pos",
                     *[f"_v.{c}" for c in rest]))
+
+
+def beside_totals(listed: DataFrame, totals: DataFrame) -> DataFrame:
+    """All rows of both tables by (player_id, season); the columns of ``totals`` are prefixed with ``box_``."""
+    keys = ["player_id", "season"]
+    figures = [c for c in totals.columns if c not in keys]
+    box = totals.select(*keys, F.lit(True).alias("in_box"), *[F.col(c).alias(f"box_{c}") for c in figures])
+    both = listed.withColumn("in_bio", F.lit(True)).join(box, keys, "full")
+    return both.select(*keys, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("in_bio", "in_box")],
+                       *[c for c in BIO_NAMES if c not in keys], *[f"box_{c}" for c in figures])

@@ -35,7 +35,8 @@ def current_game_documents(files: DataFrame, first: int | None = None, last: int
 
 def decode_games(docs: DataFrame) -> DataFrame:
     """Add the decoded document ``doc`` and the reject ``reason`` (null when usable)."""
-    decoded = docs.withColumn("doc", decode_game_document("body"))
+    # Unpacking from an array keeps filters above this step, so each body is parsed once.
+    decoded = docs.withColumn("doc", F.explode(F.array(decode_game_document("body"))))
     d = F.col("doc")
     team_stats = d["TeamStats"]
     reason = (

@@ -24,6 +24,9 @@ from courtline.workspace import checkpoint_root
 # Generational suffixes ignored when comparing names.
 NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv", "v")
 
+# Letters with a stroke, which Unicode does not take apart, and their plain forms.
+UNDIVIDED = str.maketrans({"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L"})
+
 
 @pandas_udf(T.StringType())
 def fold_accents(names: pd.Series) -> pd.Series:
@@ -31,14 +34,17 @@ def fold_accents(names: pd.Series) -> pd.Series:
     def fold(s):
         if s is None:
             return None
-        return "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c))
+        parts = unicodedata.normalize("NFKD", s.translate(UNDIVIDED))
+        return "".join(c for c in parts if not unicodedata.combining(c))
     return names.map(fold)
 
 
 def name_key(name: Column) -> Column:
     """Comparison key of a spelling; null or blank names give null."""
     folded = F.lower(fold_accents(name))
-    words = F.trim(F.regexp_replace(F.regexp_replace(folded, r"[.,'`\-]", " "), r"\s+", " "))
+    # Dots and apostrophes vanish (``J.R.`` is ``JR``), commas and hyphens part words.
+    joined = F.regexp_replace(folded, r"[.'`\u2019]", "")
+    words = F.trim(F.regexp_replace(F.regexp_replace(joined, r"[,\-]", " "), r"\s+", " "))
     suffix = r"( (" + "|".join(NAME_SUFFIXES) + r"))+$"
     key = F.trim(F.regexp_replace(words, suffix, ""))
     return F.when(key != "", key)

@@ -59,7 +59,7 @@ def season_row_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("season").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("game_id").alias("games"),
-        F.size(F.collect_set("player_id")).cast("bigint").alias("players"),
+        F.count_distinct("player_id").alias("players"),
         F.count_if(F.col("min").isNull()).alias("no_minutes"))
 
 
@@ -71,3 +71,19 @@ def bio_box_points_check(bio_rows: DataFrame, season_totals: DataFrame) -> DataF
     return (bio.join(box, ["player_id", "season"])
             .select("player_id", "season", "bio_pts", "box_ppg",
                     (F.col("box_ppg") - F.col("bio_pts")).alias("diff")))
+
+
+def box_arithmetic_check(lines: DataFrame) -> DataFrame:
+    """One row per line and broken rule: the figure found and the one that the others of the line give.
+
+    A rule with a missing figure does not apply.  ``fga`` must be an integer here.
+    """
+    n = {c: F.col(c).cast("bigint") for c in ("pts", "reb", "oreb", "dreb", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta")}
+    equal = [("points", n["pts"], 2 * n["fgm"] + n["fg3m"] + n["ftm"]), ("rebounds", n["reb"], n["oreb"] + n["dreb"])]
+    at_most = [("field_goals", "fgm", "fga"), ("threes", "fg3m", "fg3a"), ("free_throws", "ftm", "fta"),
+               ("threes_made", "fg3m", "fgm"), ("threes_tried", "fg3a", "fga")]
+    rules = [(rule, found, expected, found != expected) for rule, found, expected in equal]
+    rules += [(rule, n[a], n[b], n[a] > n[b]) for rule, a, b in at_most]
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), found.alias("found"), expected.alias("expected"),
+                              broken.alias("broken")) for rule, found, expected, broken in rules])
+    return (lines.select("season", "game_id", "player_id", F.inline(rows)).where("broken").drop("broken"))

@@ -94,6 +94,13 @@ def bio_box_points_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.bio_box_points_check(listed, season_totals(typed_lines(spark, root)))
 
 
+def player_season_bio_join(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and season, the current bio row next to the totals of the legacy lines; either may be missing."""
+    listed = bios.merge_player_seasons(None, player_season_updates(spark, root)).select(*BIO_NAMES, "season")
+    totals = season_totals(typed_lines(spark, root))
+    return bios.beside_totals(listed, totals)
+
+
 def _entry_sql(key: str, kind: str) -> str:
     v = f"json_extract_string(e, '$.{key}')"
     if kind == "int":

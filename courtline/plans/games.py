@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.payloads import encode_payload
-from courtline.operators import games, quality
+from courtline.operators import games, player_games as clean, quality
 from courtline.operators.bios import current_listings, decode_bios
 from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
@@ -139,6 +139,24 @@ def box_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/history").select("season", "game_id", "player_id", "pts")
 
 
+def player_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One clean line per player and game at ``out/player_games``; what cannot be merged is at ``out/quarantine``."""
+    out = out or new_work_dir(spark, "player-games")
+    archive = games.player_lines(games.one_document_per_game(classified_documents(spark, root)))
+    work = new_work_dir(spark, "candidate-lines")
+    clean.candidate_lines(archive, typed_lines(spark, root)).write.parquet(work)
+    lines, quarantined = clean.merged_lines(spark.read.parquet(work))
+    for name, rows in (("player_games", lines), ("quarantine", quarantined)):
+        write_seasons(rows, f"{out}/{name}", mode="replace", seasons=range(DEFAULT_FIRST, DEFAULT_LAST + 1),
+                      cluster=["game_id"])
+    return spark.read.parquet(f"{out}/player_games").select(*BOX_NAMES, "season")
+
+
+def team_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's games with opponent, score, rest and record going in."""
+    return clean.team_game_log(player_games(spark, root), read_table(spark, root, "scoreboard_days"))
+
+
 def rebuild_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     """Start from the imported legacy table and rebuild the chosen seasons from the archive.
 

@@ -66,6 +66,7 @@ def write_seasons(
     mode ``append``: add rows to whatever is there.
     mode ``replace``: replace the seasons in ``df`` and in ``seasons``; every other
     season stays untouched.  Named seasons that get no rows are emptied.
+    Rows without a season have a folder of their own and are replaced by newer such rows.
     ``cluster`` names keys to order rows by within a season before writing.
     ``staging`` names the folder for the staged rows (default: a fresh work folder).
 
@@ -78,11 +79,12 @@ def write_seasons(
         staging = staging or new_work_dir(spark, "stage")
         df.write.mode("overwrite").partitionBy("season").parquet(staging)
         staged = spark.read.schema(df.schema).parquet(staging)
-        written = sorted(r[0] for r in staged.select("season").distinct().collect() if r[0] is not None)
+        present = [r[0] for r in staged.select("season").distinct().collect()]
         data = staged.select(*df.columns)
     else:
-        written = sorted(set(present))
+        present = list(present)
         data = df
+    written = sorted({s for s in present if s is not None})
     if cluster is not None:
         data = cluster_by_season(data, *cluster)
     if mode == "error":
@@ -93,14 +95,14 @@ def write_seasons(
     elif mode == "append":
         data.write.mode("append").partitionBy("season").parquet(path)
     elif mode == "replace":
-        if written:
+        if present:
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season").parquet(path))
         empty = df.select(*[c for c in df.columns if c != "season"]).limit(0)
         without_rows = sorted(set(seasons or []) - set(written))
         stale = [s for s in without_rows if _season_exists(spark, path, s)]
         # One empty season keeps a table without any rows readable.
-        for season in stale or ([] if written or has_data(spark, path) else without_rows[:1] or [0]):
+        for season in stale or ([] if present or has_data(spark, path) else without_rows[:1] or [0]):
             empty.write.mode("overwrite").parquet(f"{path}/season={season}")
     else:
         raise ValueError(f"unknown mode {mode!r}")

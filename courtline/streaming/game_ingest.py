@@ -26,6 +26,7 @@ class GameIngest:
 
     ``<root>/classified``  decoded document versions, by season and then batch id
     ``<root>/box_scores``  the published, season-partitioned box table
+    ``<root>/rejects``     documents that cannot be used, by season
     ``<root>/_checkpoint`` the streaming checkpoint
     """
 
@@ -42,6 +43,10 @@ class GameIngest:
     def table_path(self) -> str:
         return f"{self.root}/box_scores"
 
+    @property
+    def rejects_path(self) -> str:
+        return f"{self.root}/rejects"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -96,20 +101,22 @@ class GameIngest:
         (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("season", "batch_id").parquet(self.classified_path))
         # The batch's versions belong to the seasons of its raw paths.
-        touched = [t for t in seasons if t is not None]
-        if touched and self.publish_table:
-            self.publish(spark, touched, f"{self.root}/_staging/batch_id={batch_id}")
+        if seasons and self.publish_table:
+            self.publish(spark, seasons, f"{self.root}/_staging/batch_id={batch_id}")
         return seasons
 
     def publish(self, spark: SparkSession, seasons, staging: str | None = None) -> None:
-        """Rewrite the given seasons of the box table from the resolved log.
+        """Rewrite the given seasons of the box table and its rejects from the resolved log.
 
         The lines are resolved once into ``staging``; a replayed batch rewrites
         the same staging folder.
         """
         current = self.current(spark, seasons)
+        named = [s for s in seasons if s is not None]
         write_seasons(games.player_lines(current), self.table_path, mode="replace",
-                      seasons=seasons, cluster=["game_id"], staging=staging)
+                      seasons=named, cluster=["game_id"], staging=staging)
+        write_seasons(games.game_rejects(current), self.rejects_path, mode="replace", seasons=named,
+                      staging=staging and f"{staging}-rejects")
 
     def start(self, stream: DataFrame, available_now: bool = True):
         writer = (stream.writeStream.foreachBatch(self.process_batch)

@@ -1,6 +1,8 @@
 """Identity resolution on made-up spellings: blanks, accents, suffixes and namesakes."""
 
-from courtline.operators.identities import resolve_identities, spellings
+from pyspark.sql import functions as F
+
+from courtline.operators.identities import name_key, resolve_identities, spellings
 
 
 def test_spellings_group_by_id_and_namesakes_stay_apart(spark):
@@ -15,3 +17,9 @@ def test_spellings_group_by_id_and_namesakes_stay_apart(spark):
     assert out[(None, "jeren cirick")].person_id == 1 and out[(None, "jeren cirick")].resolved_by == "name"
     assert out[(None, "Bo Lane")].person_id is None and out[(None, "Bo Lane")].resolved_by is None
     assert out[(4, None)].person_id == 4 and out[(4, None)].name_key is None
+
+
+def test_initials_and_apostrophes_do_not_part_names(spark):
+    pairs = [("J.R. Oak", "JR Oak"), ("O'Dar", "ODar"), ("Bjørn Ek", "Bjorn Ek"), ("Al-Ro Day", "Al Ro Day")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    assert rows.where(name_key(F.col("a")) == name_key(F.col("b"))).count() == len(pairs)
