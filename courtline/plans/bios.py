@@ -46,7 +46,7 @@ def build_player_bios_into(spark: SparkSession, root: str, out: str, first: int
         entries = bios.drop_nameless(entries)
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(bios.bio_table(entries), f"{out}/player_bios", mode="replace", seasons=span,
-                  cluster=["player_id"])
+                  cluster=["player_id"], in_order=True)
     write_seasons(decoded.where(F.col("reason").isNotNull()).select("listing", "stored_at", "reason", "season"),
                   f"{out}/rejects", mode="replace", seasons=span)
     return spark.read.parquet(f"{out}/player_bios").select(*BIO_NAMES, "season")

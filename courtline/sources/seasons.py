@@ -59,6 +59,7 @@ def write_seasons(
     present: Iterable[int] | None = None,
     cluster: Iterable[str] | None = None,
     staging: str | None = None,
+    in_order: bool = False,
 ) -> list[int]:
     """Write ``df`` partitioned by season and return the seasons that received rows.
 
@@ -68,6 +69,7 @@ def write_seasons(
     season stays untouched.  Named seasons that get no rows are emptied.
     Rows without a season have a folder of their own and are replaced by newer such rows.
     ``cluster`` names keys to order rows by within a season before writing.
+    With ``in_order`` that order also holds from one file of a season to the next.
     ``staging`` names the folder for the staged rows (default: a fresh work folder).
 
     Unless the caller already knows which seasons hold rows (``present``), the rows
@@ -86,7 +88,9 @@ def write_seasons(
         data = df
     written = sorted({s for s in present if s is not None})
     if cluster is not None:
-        data = cluster_by_season(data, *cluster)
+        order = ["season", *[F.col(k).asc_nulls_last() for k in cluster]]
+        data = (data.repartitionByRange(*order).sortWithinPartitions(*order) if in_order
+                else cluster_by_season(data, *cluster))
     if mode == "error":
         clash = [s for s in written if _season_exists(spark, path, s)]
         if clash:

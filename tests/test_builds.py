@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from courtline.plans.bios import build_player_bios_into
 from courtline.plans.games import build_box_scores_into
+from courtline.sources.seasons import write_seasons
 
 
 def test_bio_files_are_ordered_by_player(spark, data_root, scratch):
@@ -28,3 +29,15 @@ def test_box_rebuild_of_a_range_keeps_other_seasons(spark, data_root, scratch):
     after = {r.season: r["count"] for r in again.groupBy("season").count().collect()}
     assert after == before
     assert spark.read.parquet(f"{scratch}/rejects").count() > 0
+
+
+def test_bio_order_holds_across_files(spark, scratch):
+    rows = spark.range(2000).selectExpr("cast(1999 - id as int) as player_id", "2000 as season")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_seasons(rows, f"{scratch}/t", mode="replace", cluster=["player_id"], in_order=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(f"{scratch}/t/season=2000/*.parquet"))
+    assert len(files) > 1
+    assert [r.player_id for f in files for r in spark.read.parquet(f).collect()] == list(range(2000))
