@@ -18,16 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from courtline.llm.shared import written
 
 # The longest context is one character shorter.
 LONGEST = 6
 START, END = "\x02", "\x03"
-# An n-gram must make up this share of its class, so each class keeps at most 50,000 of each length.
-LEAST_SHARE = 2e-5
 ALPHABET = 256
 # One URL in so many sets the threshold and teaches nothing.
 CALIBRATION = 5
 BINS = 400
+# URLs are judged in blocks of about so many characters, each with the n-grams that it needs.
+BLOCK_CHARACTERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,92 +76,101 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(counts.values()), pa.int64())], names=["allow", "gram", "n"])
 
 
+def model_table(settled: DataFrame) -> DataFrame:
+    """Both models as one row per n-gram, learnt from (address, allow) rows.
+
+    For each class: how often the n-gram occurs, how often any character
+    follows it, and how many different ones do.  Every n-gram counts, however
+    rare, so the table grows with the input and stays in Spark.
+    """
+    grams = (settled.mapInArrow(_grams, "allow boolean, gram string, n long")
+             .groupBy("allow", "gram").agg(F.sum("n").alias("n")))
+    itself = F.struct("gram", F.col("n").alias("count"), F.lit(0).cast("long").alias("total"), F.lit(0).alias("kind"))
+    context = F.struct(F.expr("left(gram, length(gram) - 1)").alias("gram"), F.lit(0).cast("long").alias("count"),
+                       F.col("n").alias("total"), F.lit(1).alias("kind"))
+    both = grams.select("allow", F.explode(F.array(itself, context)).alias("of")).select("allow", "of.*")
+    of = {"accepted": F.col("allow"), "rejected": ~F.col("allow")}
+    return both.groupBy("gram").agg(*(F.sum(F.when(mine, F.col(c)).otherwise(0)).alias(f"{name}_{c}")
+                                      for name, mine in of.items() for c in ("count", "total", "kind")))
+
+
 class MarkovModel:
     """Next-character probabilities that fall back to shorter contexts where longer ones are rare."""
 
-    def __init__(self, counts: dict[str, int]):
-        self.counts = counts
-        self.totals, self.kinds = Counter(), Counter()
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
+    def __init__(self, grams: list[str], counts: list[int], totals: list[int], kinds: list[int]):
+        self.known = {g: found for g, *found in zip(grams, counts, totals, kinds) if any(found)}
 
     def probability(self, context: str, character: str) -> float:
         """Each context hands the weight of its distinct continuations to the next shorter one."""
-        chance = 1 / ALPHABET
+        chance, never = 1 / ALPHABET, (0, 0, 0)
         for start in range(len(context), -1, -1):
-            seen = self.totals.get(context[start:])
+            _, seen, kinds = self.known.get(context[start:], never)
             if not seen:
                 break
-            kinds = self.kinds[context[start:]]
-            chance = (self.counts.get(context[start:] + character, 0) + kinds * chance) / (seen + kinds)
+            chance = (self.known.get(context[start:] + character, never)[0] + kinds * chance) / (seen + kinds)
         return chance
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    accepted: dict[str, int]
-    rejected: dict[str, int]
-    threshold: float = 0.0
-
-
-def ratio(address: Column, model: UrlModel) -> Column:
-    """Log-likelihood of accepted less rejected, for each character; empty addresses give zero."""
-    def of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        accepted, rejected = MarkovModel(model.accepted), MarkovModel(model.rejected)
-        known: dict[str, float] = {}
-
-        def difference(gram: str) -> float:
-            value = known.get(gram)
-            if value is None:
-                if len(known) > 1_000_000:
-                    known.clear()
-                value = known[gram] = (math.log(accepted.probability(gram[:-1], gram[-1]))
-                                       - math.log(rejected.probability(gram[:-1], gram[-1])))
-            return value
-
-        for addresses in columns:
-            values = []
-            for address in addresses.to_pylist():
-                text = START + (address or "") + END
-                total = sum(difference(text[max(0, i - LONGEST):i]) for i in range(2, len(text) + 1))
-                values.append(total / (len(text) - 1) if address else 0.0)
-            yield pa.array(values, pa.float64())
-
-    of.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(of, "double")(address)
-
-
-def learn(settled: DataFrame) -> UrlModel:
-    """Fit both models and the threshold on (address, allow) rows.
-
-    All rows count.  The threshold is the one with the fewest errors, both
-    classes weighing the same, on rows held back by a hash of the address.
-    Without examples of both classes nothing is blocked.
+def _addresses(urls: pa.Table) -> list[str]:
+    return [host + path for host, path in zip(urls.column("host").to_pylist(), urls.column("path").to_pylist())]
+
+
+def _needed(urls: pa.Table) -> pa.Table:
+    """The distinct n-grams of one block, with the empty context."""
+    found = {""}
+    for address in _addresses(urls):
+        text = START + address + END
+        found.update(text[i - n:i] for i in range(1, len(text) + 1) for n in range(1, min(i, LONGEST) + 1))
+    return pa.table({"block": pa.array([urls.column("block")[0].as_py()] * len(found), pa.int64()),
+                     "gram": pa.array(list(found), pa.string())})
+
+
+def _ratios(urls: pa.Table, grams: pa.Table) -> pa.Table:
+    """One block with the ratio of each URL."""
+    names = grams.column("gram").to_pylist()
+    accepted, rejected = (MarkovModel(names, *(grams.column(f"{name}_{c}").to_pylist() for c in ("count", "total", "kind")))
+                          for name in ("accepted", "rejected"))
+    known: dict[str, float] = {}
+
+    def difference(gram: str) -> float:
+        value = known.get(gram)
+        if value is None:
+            value = known[gram] = (math.log(accepted.probability(gram[:-1], gram[-1]))
+                                   - math.log(rejected.probability(gram[:-1], gram[-1])))
+        return value
+
+    values = []
+    for address in _addresses(urls):
+        text = START + address + END
+        total = sum(difference(text[max(0, i - LONGEST):i]) for i in range(2, len(text) + 1))
+        values.append(total / (len(text) - 1) if address else 0.0)
+    return urls.append_column("ratio", pa.array(values, pa.float64()))
+
+
+def with_ratio(parts: DataFrame, model: DataFrame) -> DataFrame:
+    """Adds ``ratio``: log-likelihood of accepted less rejected, for each character; empty addresses give zero.
+
+    A block is joined with the model by its distinct n-grams, so one that
+    occurs in every URL is looked up once for each block.
     """
-    held_back = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION)) == 0
-    grams = (settled.where(~held_back).mapInArrow(_grams, "allow boolean, gram string, n long")
-             .groupBy("allow", "gram").agg(F.sum("n").alias("n")))
-    sizes = {row["allow"]: row["n"] for row in settled.where(~held_back).groupBy("allow")
-             .agg(F.sum(F.length("address") + 2).alias("n")).collect()}
-    if set(sizes) != {True, False}:
-        return UrlModel({}, {}, -math.inf)
-    least = {allow: max(2, math.ceil(n * LEAST_SHARE)) for allow, n in sizes.items()}
-    frequent = grams.where(F.col("n") >= F.when(F.col("allow"), least[True]).otherwise(least[False])).toArrow()
-    counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
-    for allow, gram, n in zip(*(frequent.column(c).to_pylist() for c in ("allow", "gram", "n"))):
-        counts[allow][gram] = n
-    model = UrlModel(counts[True], counts[False])
-    place = F.least(F.greatest(F.round(ratio(F.col("address"), model) * (BINS // 8)), F.lit(-BINS)), F.lit(BINS))
+    needed = parts.groupBy("block").applyInArrow(_needed, "block long, gram string")
+    found = needed.join(model, "gram")
+    schema = StructType([*parts.schema.fields]).add("ratio", DoubleType())
+    return parts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_ratios, schema)
+
+
+def threshold(held_back: DataFrame) -> float:
+    """The ratio with the fewest errors on (allow, ratio) rows, both classes weighing the same."""
+    place = F.least(F.greatest(F.round(F.col("ratio") * (BINS // 8)), F.lit(-BINS)), F.lit(BINS))
     errors = np.zeros((2, 2 * BINS + 1))
-    for row in settled.where(held_back).groupBy("allow", place.cast("int").alias("bin")).count().collect():
+    for row in held_back.groupBy("allow", place.cast("int").alias("bin")).count().collect():
         errors[int(row["allow"]), row["bin"] + BINS] += row["count"]
     share = errors / np.maximum(errors.sum(axis=1, keepdims=True), 1)
     # Blocking all bins below each edge loses accepted URLs and leaves the rejected ones above it.
     wrong = np.r_[0, np.cumsum(share[1])] + 1 - np.r_[0, np.cumsum(share[0])]
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
     edge = best[len(best) // 2]
-    return UrlModel(model.accepted, model.rejected, float((edge - BINS - 0.5) / (BINS // 8)))
+    return float((edge - BINS - 0.5) / (BINS // 8))
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
@@ -170,12 +182,23 @@ def judged_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     ``://`` have an empty host and path, and are allowed.
     """
     urls = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))
+    characters = urls.agg(F.sum(F.length("url"))).first()[0] or 0
+    # Equal rows must not share a block, so rows are dealt by their position.
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 + characters // BLOCK_CHARACTERS))
     host, path = host_and_path(F.col("url"))
-    parts = urls.select("id", host.alias("host"), path.alias("path"))
-    parts = parts.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    parts = parts.withColumn("address", F.concat("host", "path"))
-    model = learn(parts.where("found is not null and address != ''").select("address", F.col("found.allow").alias("allow")))
-    judged = parts.withColumn("ratio", ratio(F.col("address"), model))
-    allowed = F.coalesce(F.col("found.allow"), F.col("ratio") >= model.threshold)
+    parts = urls.select("id", host.alias("host"), path.alias("path"), block.cast("long").alias("block"))
+    parts = written(parts.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)), "urls")
+
+    address = F.concat("host", "path")
+    held_back = F.pmod(F.xxhash64(address), F.lit(CALIBRATION)) == 0
+    settled = F.col("found").isNotNull() & (address != "")
+    examples = parts.where(settled & ~held_back).select(address.alias("address"), F.col("found.allow").alias("allow"))
+    if examples.select("allow").distinct().count() == 2:
+        judged = written(with_ratio(parts, model_table(examples)), "ratios")
+        least = threshold(judged.where(settled & held_back).select(F.col("found.allow").alias("allow"), "ratio"))
+    else:
+        # Without examples of both classes nothing is blocked.
+        judged, least = parts.withColumn("ratio", F.lit(0.0)), -math.inf
+    allowed = F.coalesce(F.col("found.allow"), F.col("ratio") >= least)
     return judged.select(F.col("id").alias(id_column), "host", "path", F.col("found.rule").alias("rule"),
                          F.when(allowed, "allow").otherwise("block").alias("verdict"), "ratio")

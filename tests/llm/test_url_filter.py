@@ -37,5 +37,17 @@ def test_models_carry_the_rules_over_to_other_hosts(spark):
     assert verdicts[:100].count("allow") > 90 and verdicts[100:].count("block") > 90
 
 
+def test_rare_words_count_among_many_urls(spark):
+    """Words of six made-up urls are still known after half a million other characters of each class."""
+    rng = random.Random(2)
+    filler = lambda: "-".join(rng.choices(["garden", "history", "lesson", "river"], k=70))
+    urls = [f"http://a{i}.com/{part}/{filler()}" for i in range(1000) for part in ("fr", "de")]
+    urls += [f"http://c{i}.com/{part}/{word}" for i in range(6) for part, word in (("fr", "quokkabuzz"), ("de", "jxckpzwt"))]
+    new = ["http://b.net/quokkabuzz", "http://b.net/jxckpzwt"]
+    rows = spark.createDataFrame([(i, u, "clash", 1) for i, u in enumerate(urls + new)], SCHEMA)
+    good, bad = (r.ratio for r in judged_urls(rows, URL_RULES).where(f"page_id >= {len(urls)}").orderBy("page_id").collect())
+    assert good > 0.5 and bad < -0.5
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
