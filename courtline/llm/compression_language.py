@@ -34,17 +34,44 @@ def plain(text: str) -> bytes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Dictionary text by language, at most ``dictionary_bytes`` each."""
+    """Dictionary text by language, at most ``dictionary_bytes`` each, and the factor for results of each."""
 
     dictionaries: dict[str, bytes]
+    factors: dict[str, float]
 
-    def compressors(self) -> dict[str, zstandard.ZstdCompressor]:
-        found = {}
-        for language, data in sorted(self.dictionaries.items()):
-            dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=LEVEL)
-            found[language] = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
-        return found
+    def compressors(self) -> dict[str, tuple[zstandard.ZstdCompressor, float]]:
+        return {language: (_compressor(data), self.factors[language])
+                for language, data in sorted(self.dictionaries.items())}
+
+
+def _compressor(data: bytes) -> zstandard.ZstdCompressor:
+    dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+
+
+def _compressed(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(data[i:i + BLOCK])) for i in range(0, len(data), BLOCK))
+
+
+def size_factors(dictionaries: dict[str, bytes]) -> dict[str, float]:
+    """What makes results of dictionaries of unequal size comparable.
+
+    The size of a dictionary changes the result even for text that shares no
+    words with it.  Reversed text is such text: the largest dictionaries, whole
+    and cut to the size in question, compress it to show the difference.  Sizes
+    are rounded up to powers of two, so many small languages cost little.
+    """
+    largest = max(map(len, dictionaries.values()), default=0)
+    whole = [d for d in dictionaries.values() if len(d) == largest]
+    foreign = [d[-16 * BLOCK:].decode("utf-8", "ignore")[::-1].encode() for d in whole]
+
+    def result(size: int) -> int:
+        return sum(_compressed(text, _compressor(d[:size])) for d, text in zip(whole, foreign))
+
+    sizes = {language: min(largest, 1 << (len(d) - 1).bit_length()) for language, d in dictionaries.items()}
+    results = {size: result(size) for size in {largest, *sizes.values()}}
+    return {language: results[largest] / results[size] for language, size in sizes.items()}
 
 
 def learn(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
@@ -53,8 +80,8 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
 
     Per language the sample holds ``sample_rows`` documents in the order of a
     hash of the text, at most ``dictionary_bytes`` in all.  Rows without text
-    or language are left out.  All dictionaries are cut to one size, as a larger
-    one would attract texts.
+    or language are left out.  Each language keeps all of its dictionary, however
+    little text the others have.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -66,12 +93,11 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["rank"])):
         texts.setdefault(row["lang"], []).append(plain(row["text"]))
-    joined = {language: b" ".join(parts) for language, parts in texts.items()}
-    size = min([dictionary_bytes, *(max(len(t), 1024) for t in joined.values())])
-    return LanguageModel({language: text[:size] for language, text in joined.items()})
+    dictionaries = {language: b" ".join(parts)[:dictionary_bytes] for language, parts in texts.items()}
+    return LanguageModel(dictionaries, size_factors(dictionaries))
 
 
-def identify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, float]:
+def identify(text: str | None, compressors: dict[str, tuple[zstandard.ZstdCompressor, float]]) -> tuple[str, float, float]:
     """(language, score, margin) of one text.
 
     ``margin`` is how much larger the second smallest result is, as a share of
@@ -80,8 +106,7 @@ def identify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor])
     if not compressors or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, 0.0
     data = plain(text)
-    blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
-    sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors.values()], float)
+    sizes = np.array([_compressed(data, c) * factor for c, factor in compressors.values()])
     best = int(sizes.argmin())
     relative = sizes / sizes[best] - 1
     margin = float(np.partition(relative, 1)[1]) if len(sizes) > 1 else 1.0

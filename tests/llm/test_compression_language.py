@@ -27,6 +27,18 @@ def test_made_up_languages(spark):
     assert all(r.found.lang == r.lang and r.found.accepted and 0 <= r.found.score <= 1 for r in df.collect())
 
 
+def test_a_rare_language_leaves_the_others_their_dictionaries(spark):
+    """One short document in a made-up third language, and one of a single letter."""
+    rare = "vyx qoz nuw jyk vyx zoq wun kyj qoz jyk nuw vyx"
+    odd = [(900, rare, "cc", "", 0), (901, "é", "dd", "", 0)]
+    usual, model = (learn(spark.createDataFrame(made_up(400, 1) + more, SCHEMA)) for more in ([], odd))
+    assert {k: model.dictionaries[k] for k in ("aa", "bb")} == usual.dictionaries
+    assert min(map(len, usual.dictionaries.values())) > 10_000
+    texts = made_up(60, 2) + [(60, "qoz vyx jyk nuw kyj wun", "cc", "", 0)]
+    df = spark.createDataFrame(texts, SCHEMA).select("lang", identified(F.col("text"), model).alias("found"))
+    assert all(r.found.lang == r.lang and r.found.accepted for r in df.collect())
+
+
 def test_odd_texts(spark):
     model = learn(spark.createDataFrame(made_up(100, 1), SCHEMA))
     texts = [None, "", " 12 !\n", "baran domel " * 100_000, "é"]
