@@ -78,17 +78,19 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
           dictionary_bytes: int = 96 << 10, sample_rows: int = 200) -> LanguageModel:
     """Build a dictionary for each language from a bounded sample of its documents.
 
-    Per language the sample holds ``sample_rows`` documents in the order of a
-    hash of the text, at most ``dictionary_bytes`` in all.  Rows without text
+    Per language the sample holds ``sample_rows`` distinct texts in the order of
+    their hash, at most ``dictionary_bytes`` in all.  Rows without text
     or language are left out.  Each language keeps all of its dictionary, however
     little text the others have.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     share = dictionary_bytes // 16
-    sample = (rows.select("lang", F.substring("text", 1, share).alias("text"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_rows)
+    rows = (labelled.select(F.col(language_column).alias("lang"), F.substring(text_column, 1, share).alias("text"))
+            .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("copy", F.xxhash64("text")))
+    order = Window.partitionBy("lang").orderBy("copy")
+    # Only hashes are compared and ranked; the chosen texts are fetched last.
+    picked = (rows.select("lang", "copy").distinct()
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_rows))
+    sample = (rows.join(F.broadcast(picked), ["lang", "copy"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
               .toArrow().to_pylist())
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["rank"])):

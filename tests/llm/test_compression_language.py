@@ -39,6 +39,12 @@ def test_a_rare_language_leaves_the_others_their_dictionaries(spark):
     assert all(r.found.lang == r.lang and r.found.accepted for r in df.collect())
 
 
+def test_copies_of_a_text_count_once(spark):
+    copies = [(1000 + i, text, lang, "", 0) for _, text, lang, *_ in made_up(20, 3) for i in range(300)]
+    model, usual = (learn(spark.createDataFrame(made_up(100, 1) + more, SCHEMA)) for more in (copies, made_up(20, 3)))
+    assert model == usual
+
+
 def test_odd_texts(spark):
     model = learn(spark.createDataFrame(made_up(100, 1), SCHEMA))
     texts = [None, "", " 12 !\n", "baran domel " * 100_000, "é"]
