@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.shared import settled
@@ -82,26 +82,31 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    label_column: str = "toxic", sample_rows: int = 8000, sample_chars: int = 8000) -> DataFrame:
+                    label_column: str = "toxic", sample_rows: int = 8000, sample_chars: int = 17_000_000) -> DataFrame:
     """At most ``sample_rows`` distinct labelled texts, half of them from each label, to train on.
 
-    Texts are taken in the order of their hash, from documents of up to
-    ``sample_chars`` characters.  Only hashes and ids are joined and sorted; the
-    texts of the chosen documents are fetched last.
+    Texts of every length are taken in the order of their hash, for each label up
+    to the one that reaches half of ``sample_chars`` characters in all.  Only
+    hashes, ids and lengths are joined and sorted; the texts of the chosen
+    documents are fetched last.
     """
     half = sample_rows // 2
-    short = docs.where(F.length(text_column) <= sample_chars)
-    named = settled(short.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"))
+    texts = docs.where(F.col(text_column).isNotNull())
+    named = settled(texts.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"),
+                                 F.length(text_column).cast("long").alias("chars"))
                     .join(labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")), "id")
-                    .where(F.col("toxic").isin(0, 1)).groupBy("toxic", "copy").agg(F.min("id").alias("id")))
+                    .where(F.col("toxic").isin(0, 1)).groupBy("toxic", "copy")
+                    .agg(F.min("id").alias("id"), F.min("chars").alias("chars")))
     chosen = []
     for toxic, n in named.groupBy("toxic").count().collect():
         # Hashes are spread evenly, so this leaves about twice as many rows as are sorted.
         highest = min((1 << 63) - 1, int(2 * half / n * (1 << 64)) - (1 << 63))
         chosen.append(named.where((F.col("toxic") == toxic) & (F.col("copy") <= highest)).orderBy("copy").limit(half))
-    picked = F.broadcast(reduce(DataFrame.union, chosen, named.limit(0)))
-    same = (short[id_column] == picked["id"]) & (F.xxhash64(short[text_column]) == picked["copy"])
-    return (short.join(picked, same).select(short[text_column].alias("text"), picked["toxic"], picked["copy"])
+    earlier = Window.partitionBy("toxic").orderBy("copy").rowsBetween(Window.unboundedPreceding, -1)
+    taken = reduce(DataFrame.union, chosen, named.limit(0)).withColumn("before", F.sum("chars").over(earlier))
+    picked = F.broadcast(taken.where(F.coalesce("before", F.lit(0)) < sample_chars // 2))
+    same = (texts[id_column] == picked["id"]) & (F.xxhash64(texts[text_column]) == picked["copy"])
+    return (texts.join(picked, same).select(texts[text_column].alias("text"), picked["toxic"], picked["copy"])
             .dropDuplicates(["toxic", "copy"]).select("text", "toxic"))
 
 

@@ -59,6 +59,17 @@ def test_samples_are_bounded_and_hold_each_text_once(spark):
     assert labelled_sample(docs.where("false"), docs.select("doc_id", "toxic")).collect() == []
 
 
+def test_long_documents_are_trained_on(spark):
+    """Every toxic document is long here; all are made up."""
+    rows = [(i, text + ". wax wbx wcx" * 1000 * toxic, toxic, "clash", 0) for i, text, toxic, *_ in made_up(60, 6)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", "toxic")
+    whole = labelled_sample(docs.drop("toxic"), labels).collect()
+    assert sorted((r.text, r.toxic) for r in whole) == sorted((r[1], r[2]) for r in rows)
+    part = [r.text for r in labelled_sample(docs.drop("toxic"), labels, sample_chars=100_000).collect() if r.toxic]
+    assert 50_000 <= sum(map(len, part)) < 50_000 + max(map(len, part))
+
+
 def test_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
