@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import chat_repair, compression_language, packing, prefix_bpe, toxicity, url_filter
+from courtline.llm import chat_repair, compression_language, packing, prefix_bpe, secret_scan, toxicity, url_filter
 from courtline.llm.embedding_dedup import near_duplicate_vectors
 from courtline.llm.simhash_dedup import hex_fingerprint, near_duplicate_documents
 from courtline.llm.suffix_dedup import without_repeats
@@ -92,3 +92,14 @@ def document_languages(spark: SparkSession, root: str, folds: int = 3) -> DataFr
 def filtered_urls(spark: SparkSession, root: str) -> DataFrame:
     """Which page urls to keep, by rule or by the character models."""
     return url_filter.judged_urls(spark.read.parquet(f"{root}/pages.parquet"), URL_RULES)
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document; a source is an owner, and equal texts count as one repository."""
+    found = secret_scan.scan(spark.read.parquet(f"{root}/documents.parquet"), owner="source")
+    kinds = F.transform("certain", lambda s: s["kind"])
+    counts = [(F.size("certain") - F.size(F.array_remove(kinds, kind.name))).cast("long").alias(f"n_{kind.name}")
+              for kind in secret_scan.CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(F.col("certain")), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
