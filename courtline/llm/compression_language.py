@@ -75,17 +75,24 @@ def size_factors(dictionaries: dict[str, bytes]) -> dict[str, float]:
 
 
 def learn(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-          dictionary_bytes: int = 96 << 10, sample_rows: int = 200) -> LanguageModel:
+          dictionary_bytes: int = 96 << 10, sample_rows: int = 200, text_chars: int = 6 << 10) -> LanguageModel:
     """Build a dictionary for each language from a bounded sample of its documents.
 
     Per language the sample holds ``sample_rows`` distinct texts in the order of
-    their hash, at most ``dictionary_bytes`` in all.  Rows without text
-    or language are left out.  Each language keeps all of its dictionary, however
-    little text the others have.
+    their hash, at most ``dictionary_bytes`` in all.  Of each text it takes
+    ``text_chars`` characters from the first letter on, so one long text cannot
+    fill a dictionary.  Rows without a letter or without language are left out.
+    Each language keeps all of its dictionary, however little text the others
+    have.  Every task holds all dictionaries, so languages should number in the
+    hundreds at most.
     """
-    share = dictionary_bytes // 16
-    rows = (labelled.select(F.col(language_column).alias("lang"), F.substring(text_column, 1, share).alias("text"))
-            .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("copy", F.xxhash64("text")))
+    part = F.substring(text_column, 1, text_chars)
+    letter = r"\p{L}"
+    # Most texts begin with letters; only the others are searched.
+    text = F.when(part.rlike(rf"^\s*{letter}"), part).otherwise(
+        F.regexp_extract(text_column, rf"(?s){letter}.{{0,{text_chars - 1}}}", 0))
+    rows = (labelled.select(F.col(language_column).alias("lang"), text.alias("text"))
+            .where(F.col("lang").isNotNull() & (F.col("text") != "")).withColumn("copy", F.xxhash64("text")))
     order = Window.partitionBy("lang").orderBy("copy")
     # Only hashes are compared and ranked; the chosen texts are fetched last.
     picked = (rows.select("lang", "copy").distinct()

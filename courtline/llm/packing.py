@@ -2,20 +2,25 @@
 
 Documents longer than a sequence are cut into full sequences and a last piece.
 The lengths of the last pieces form a histogram, and a cutting-stock plan says
-which lengths share a sequence.  The plan depends on the histogram alone, so
-its size does not grow with the corpus; pieces find their place by their rank
-among the pieces of their length.
+which lengths share a sequence.  Lengths are planned in steps of a few tokens;
+short pieces of one length first form bundles that fill whole steps, so they
+waste nothing.  The plan depends on the histogram alone, so its size does not
+grow with the corpus; pieces find their place by their rank among the pieces of
+their length.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Lengths are planned in steps of so many tokens.
 STEP = 8
 RANKED_TOGETHER = 250_000
+BLANKS = re.compile(r"\s+")
+# The fast encoder cannot split texts with longer runs of blanks.
+BLANKS_AT_ONCE = 100_000
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -45,13 +53,27 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def _encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a text, with special tokens written in it read as such."""
+    fast, exact = byte_level_encoding(vocabulary), None
+
+    def ids(text: str) -> list[int]:
+        nonlocal exact
+        if len(text) <= BLANKS_AT_ONCE or all(m.end() - m.start() <= BLANKS_AT_ONCE for m in BLANKS.finditer(text)):
+            return fast.encode(text, allowed_special="all")
+        exact = exact or tokenizers.Tokenizer.from_str(vocabulary)
+        return exact.encode(text, add_special_tokens=False).ids
+
+    return ids
+
+
 def _pieces(vocabulary: str, room: int, end_id: int, keep_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
+        encode = _encoder(vocabulary)
         for batch in batches:
             row, found, kept = [], [], []
             for i, text in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), room):
                     piece = ids[start:start + room]
                     row.append(i)
@@ -67,30 +89,61 @@ def _pieces(vocabulary: str, room: int, end_id: int, keep_ids: bool) -> Callable
     return run
 
 
-def _places(patterns: np.ndarray, times: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
-    """By size: the first rank, first sequence and pieces per sequence of each pattern that holds the size."""
-    first_sequence = np.r_[0, np.cumsum(times)[:-1]]
-    places = {}
-    for size in np.flatnonzero(patterns.sum(axis=0)):
-        using = np.flatnonzero(patterns[:, size])
-        each = patterns[using, size]
-        places[int(size) + 1] = (np.r_[0, np.cumsum(each * times[using])[:-1]], first_sequence[using], each)
-    return places
+def _bundle(length: int, room: int) -> int:
+    """How many pieces of one length are planned as one, so that they fill whole steps."""
+    pieces = STEP // math.gcd(length, STEP)
+    return pieces if pieces * length <= room // STEP * STEP else 1
+
 
+def _sequences(counts: dict[int, int], room: int) -> dict[int, np.ndarray]:
+    """Where the pieces of each length go, as runs of ranks.
 
-def _sequence(places: dict[int, tuple[np.ndarray, ...]], size: Column, rank: Column) -> Column:
+    A run is (first rank, pieces in a bundle, first sequence, bundles per
+    sequence, bundles that the first sequence already has).
+    """
+    parts = []
+    for length, count in sorted(counts.items()):
+        together = _bundle(length, room)
+        whole = count // together * together
+        parts += [(length, 0, together, whole // together), (length, whole, 1, count - whole)]
+    parts = [(-(-length * together // STEP), length, first, together, n) for length, first, together, n in parts if n]
+    demand = np.zeros(-(-room // STEP), int)
+    for size, *_, n in parts:
+        demand[size - 1] += n
+    patterns, times = cut(demand, len(demand))
+    first_sequence = np.r_[0, np.cumsum(times)[:-1]]
+    places = {length: [] for length in counts}
+    for size in {p[0] for p in parts}:
+        using = np.flatnonzero(patterns[:, size - 1])
+        each = patterns[using, size - 1]
+        starts = np.r_[0, np.cumsum(each * times[using])]
+        taken = 0
+        for _, length, first, together, n in (p for p in parts if p[0] == size):
+            # The bundles of this length continue where those of the length before ended.
+            pattern = int(np.searchsorted(starts, taken, "right")) - 1
+            end = taken + n
+            while taken < end:
+                within = taken - starts[pattern]
+                sequence, used = first_sequence[using[pattern]] + within // each[pattern], within % each[pattern]
+                places[length].append((first, together, sequence, each[pattern], used))
+                first += together * int(min(end, starts[pattern + 1]) - taken)
+                taken, pattern = min(end, starts[pattern + 1]), pattern + 1
+    return {length: np.array(sorted(runs), np.int64) for length, runs in places.items()}
+
+
+def _sequence(places: dict[int, np.ndarray], length: Column, rank: Column) -> Column:
     @F.arrow_udf("long")
-    def of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
-        size, rank = sizes.to_numpy(), ranks.to_numpy()
-        out = np.zeros(len(size), np.int64)
-        for s in np.unique(size).tolist():
-            first, sequence, each = places[s]
-            mine = size == s
-            pattern = np.searchsorted(first, rank[mine], "right") - 1
-            out[mine] = sequence[pattern] + (rank[mine] - first[pattern]) // each[pattern]
+    def of(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        out = np.zeros(len(length), np.int64)
+        for n in np.unique(length).tolist():
+            mine = length == n
+            runs = places[n]
+            first, together, sequence, each, used = runs[np.searchsorted(runs[:, 0], rank[mine], "right") - 1].T
+            out[mine] = sequence + ((rank[mine] - first) // together + used) // each
         return pa.array(out)
 
-    return of(size, rank)
+    return of(length, rank)
 
 
 def packed(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", text_column: str = "text",
@@ -109,25 +162,20 @@ def packed(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", tex
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {PIECE}" + ", ids array<int>" * keep_ids
     pieces = written(texts.mapInArrow(_pieces(vocabulary, room, end_id, keep_ids), schema), "pieces")
-    pieces = pieces.withColumn("size", F.ceil(F.col("length") / STEP))
-
-    demand = np.zeros(-(-room // STEP), int)
-    for row in pieces.groupBy("size").count().collect():
-        demand[row["size"] - 1] = row["count"]
-    patterns, times = cut(demand, room // STEP)
+    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
 
     # Ranks count within blocks of bounded size, so a very common length is ranked by many tasks.
-    blocks = 1 + int(demand.sum()) // RANKED_TOGETHER
+    blocks = 1 + sum(counts.values()) // RANKED_TOGETHER
     order = ["id", "start", "ids_crc32"]
     spread = pieces.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
-    before = Window.partitionBy("size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (spread.groupBy("size", "block").count()
-               .select("size", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
-    within = Window.partitionBy("size", "block").orderBy(*order)
-    ranked = (spread.withColumn("place", F.row_number().over(within) - 1).join(offsets, ["size", "block"])
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (spread.groupBy("length", "block").count()
+               .select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    within = Window.partitionBy("length", "block").orderBy(*order)
+    ranked = (spread.withColumn("place", F.row_number().over(within) - 1).join(offsets, ["length", "block"])
               .withColumn("rank", F.col("before") + F.col("place")))
-    placed = ranked.withColumn("sequence_id", _sequence(_places(patterns, times), F.col("size"), F.col("rank")))
-    earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    placed = ranked.withColumn("sequence_id", _sequence(_sequences(counts, room), F.col("length"), F.col("rank")))
+    earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
                .rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(F.col("id").alias(id_column), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"), *["ids"] * keep_ids)

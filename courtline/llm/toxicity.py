@@ -81,19 +81,30 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["toxic", "features"])
 
 
+def _thinned(text: Column, most: int) -> Column:
+    """Texts of over ``most`` characters as about so many, in sentences chosen by their hash."""
+    # As the element of an array, the share is computed once for all sentences.
+    some = F.transform(F.array(F.lit(1e6 * most) / F.length(text)), lambda share: F.filter(
+        F.regexp_extract_all(text, F.lit(SENTENCE.pattern), F.lit(0)),
+        lambda s: F.pmod(F.xxhash64(s), F.lit(1_000_000)) < share))[0]
+    return F.when(F.length(text) > most, F.left(F.array_join(some, "."), F.lit(2 * most))).otherwise(text)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    label_column: str = "toxic", sample_rows: int = 8000, sample_chars: int = 17_000_000) -> DataFrame:
+                    label_column: str = "toxic", sample_rows: int = 8000, sample_chars: int = 17_000_000,
+                    document_chars: int = 100_000) -> DataFrame:
     """At most ``sample_rows`` distinct labelled texts, half of them from each label, to train on.
 
     Texts of every length are taken in the order of their hash, for each label up
-    to the one that reaches half of ``sample_chars`` characters in all.  Only
-    hashes, ids and lengths are joined and sorted; the texts of the chosen
+    to the one that reaches half of ``sample_chars`` characters in all.  Longer
+    texts than ``document_chars`` give sentences of about so many characters,
+    so a few huge texts leave room for the others.  Only hashes, ids and lengths are joined and sorted; the texts of the chosen
     documents are fetched last.
     """
     half = sample_rows // 2
     texts = docs.where(F.col(text_column).isNotNull())
     named = settled(texts.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"),
-                                 F.length(text_column).cast("long").alias("chars"))
+                                 F.least(F.length(text_column), F.lit(document_chars)).cast("long").alias("chars"))
                     .join(labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")), "id")
                     .where(F.col("toxic").isin(0, 1)).groupBy("toxic", "copy")
                     .agg(F.min("id").alias("id"), F.min("chars").alias("chars")))
@@ -106,7 +117,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     taken = reduce(DataFrame.union, chosen, named.limit(0)).withColumn("before", F.sum("chars").over(earlier))
     picked = F.broadcast(taken.where(F.coalesce("before", F.lit(0)) < sample_chars // 2))
     same = (texts[id_column] == picked["id"]) & (F.xxhash64(texts[text_column]) == picked["copy"])
-    return (texts.join(picked, same).select(texts[text_column].alias("text"), picked["toxic"], picked["copy"])
+    return (texts.join(picked, same).select(_thinned(texts[text_column], document_chars).alias("text"), picked["toxic"], picked["copy"])
             .dropDuplicates(["toxic", "copy"]).select("text", "toxic"))
 
 

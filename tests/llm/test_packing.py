@@ -51,6 +51,18 @@ def test_given_documents_with_little_padding(spark, data_root, vocabulary):
     assert tokens / (sequences * 2048) > 0.97
 
 
+def test_long_runs_of_blanks(spark, vocabulary):
+    rows = [(1, " " * 2_000_000), (2, "a" + "\n" * 300_000 + " b"), (3, "\t \n" * 100_000 + "<|endoftext|>c")]
+    check(packed(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary), rows, vocabulary)
+
+
+def test_short_documents_fill_their_sequences(spark, vocabulary):
+    for texts in (["one two"] * 5000, [None] * 4100, ["a b c d e"[:2 * (i % 5) + 1] for i in range(6000)]):
+        rows = list(enumerate(texts))
+        sequences, tokens = check(packed(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary), rows, vocabulary)
+        assert tokens / 2048 > 0.95 * (sequences - 1)
+
+
 def test_ids_are_kept_on_request(spark, vocabulary):
     df = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     row = packed(df, vocabulary, keep_ids=True).first()

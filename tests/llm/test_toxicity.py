@@ -70,6 +70,16 @@ def test_long_documents_are_trained_on(spark):
     assert 50_000 <= sum(map(len, part)) < 50_000 + max(map(len, part))
 
 
+def test_huge_documents_leave_room_for_others(spark):
+    """Six of the toxic documents are huge; all are made up."""
+    huge = "wax wbx wcx. wdx wex. " * 100_000
+    rows = [(i, str(i) + text + huge * (i < 12) * toxic, toxic, "clash", 0) for i, text, toxic, *_ in made_up(200, 7)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    part = labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"), sample_chars=2_000_000, document_chars=20_000)
+    texts = [r.text for r in part.collect() if r.toxic]
+    assert len(texts) == 100 and max(map(len, texts)) <= 40_000
+
+
 def test_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
