@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept.  Toxic documents
 go, then documents in no recognisable language, then all but one of each group
 of near duplicates; passages that still repeat are cut out of the texts, and
 what is left is packed into token sequences.
+
+Null and empty texts, repeated rows and empty tables pass through every stage
+without an error.  Texts without a letter have no language and go with the
+second stage.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from courtline.llm.simhash_dedup import without_near_duplicates
 from courtline.llm.suffix_dedup import readable, without_repeats
 
 
+# Passages of about 50 words have more UTF-8 bytes than this in all the languages of the corpus.
+REPEAT_BYTES = 200
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.5 by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
@@ -37,8 +45,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes or more that occur more than once."""
-    cut = without_repeats(docs).select("row.*", readable(F.col("cut.kept")).alias("left_text"))
+    """All documents, without the passages of ``REPEAT_BYTES`` or more that occur more than once.
+
+    No copy of such a passage stays: it is boilerplate, wherever it stands first.
+    """
+    cut = without_repeats(docs, length=REPEAT_BYTES).select("row.*", readable(F.col("cut.kept")).alias("left_text"))
     changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
     return cut.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
