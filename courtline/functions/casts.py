@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Optional sign, then digits with an optional fraction, or a bare fraction such as ".5".
 _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+_EXPONENT_TEXT = _NUMBER_TEXT[:-1] + r"([eE][+-]?[0-9]+)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,6 +39,11 @@ def int_from_trimmed(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), value)
 
 
+def int_from_number(text: Column) -> Column:
+    """The same for trimmed text of JSON numbers, which may have an exponent (``1E3``)."""
+    return F.when(text.rlike(_EXPONENT_TEXT), text.try_cast("double").try_cast("int"))
+
+
 def lenient_decimal(c, precision: int = 10, scale: int = 5) -> Column:
     """Number or numeric text (exponents allowed) rounded half up; junk and overflow give null."""
     return F.trim(_col(c).cast("string")).try_cast(f"decimal({precision},{scale})")
@@ -68,9 +75,11 @@ def round_stat(c, places: int = 2) -> Column:
     return F.round(_col(c), places)
 
 
-def select_typed(df: DataFrame, columns) -> DataFrame:
+def select_typed(df: DataFrame, columns, exponents: bool = False) -> DataFrame:
     """Select ``(name, kind, source)`` columns, reading ``kind == "int"`` sources leniently.
 
+    With ``exponents`` they may be JSON numbers such as ``1E3``.
+
     The integer sources are trimmed in one projection and parsed in a second.
     The parse refers to each trimmed value twice, so Spark keeps the two
     projections apart and compiles each into its own method; one wide
@@ -78,5 +87,6 @@ def select_typed(df: DataFrame, columns) -> DataFrame:
     """
     first = [(F.trim(src.cast("string")) if kind == "int" else src).alias(name) for name, kind, src in columns]
     staged = df.select(*first)
-    return staged.select(*[(int_from_trimmed(F.col(name)) if kind == "int" else F.col(name)).alias(name)
+    whole = int_from_number if exponents else int_from_trimmed
+    return staged.select(*[(whole(F.col(name)) if kind == "int" else F.col(name)).alias(name)
                            for name, kind, _ in columns])

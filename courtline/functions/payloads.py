@@ -4,28 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtline.schemas import BIO_DOCUMENT, CORRUPT, GAME_DOCUMENT
+from courtline.schemas import BIO_DOCUMENT, GAME_DOCUMENT, PARSED_TO_END
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Only what the JSON standard allows.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Everything up to a number that stands outside quotes, then that number.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|(?s:\\.))*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9A-Za-z.+-])")
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_game_document(body) -> Column:
-    """Struct of TeamStats and PlayerStats with text leaves.
+def _decode(body: Column, document: T.StructType) -> Column:
+    """The body as a struct, or null unless it is one whole JSON object.
 
-    A body that is not a JSON object keeps its text in ``_corrupt_record``;
-    an empty body decodes to null.
+    Numbers are put in quotes first, so text fields keep them as written
+    (``12.50``, ``1E3``).  The parser ignores what follows a value; a second
+    element after the body is therefore read only if the body ends where it should.
     """
-    return F.from_json(_col(body), GAME_DOCUMENT, _PERMISSIVE)
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    element = T.StructType([*document.fields, T.StructField(PARSED_TO_END, T.StringType())])
+    read = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{PARSED_TO_END}":"yes"}}]')), T.ArrayType(element), _STRICT)
+    whole = (F.size(read) == 2) & (F.get(read, F.lit(1))[PARSED_TO_END] == "yes")
+    return F.when(whole, F.get(read, F.lit(0)))
+
+
+def decode_game_document(body) -> Column:
+    """Struct of TeamStats and PlayerStats with text leaves; null unless the body is one whole JSON object."""
+    return _decode(_col(body), GAME_DOCUMENT)
 
 
 def decode_bio_document(body) -> Column:
-    """Struct holding the LeagueDashPlayerBioStats list with text leaves."""
-    return F.from_json(_col(body), BIO_DOCUMENT, _PERMISSIVE)
+    """Struct holding the LeagueDashPlayerBioStats list with text leaves; null unless the body is one whole JSON object."""
+    return _decode(_col(body), BIO_DOCUMENT)
 
 
 def encode_payload(*cols) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions.casts import lenient_decimal, select_typed
 from courtline.functions.payloads import decode_bio_document
 from courtline.operators.versions import latest_versions
-from courtline.schemas import BIO_COLUMNS, BIO_NAMES, CORRUPT
+from courtline.schemas import BIO_COLUMNS, BIO_NAMES
 
 BIO_LIST = "LeagueDashPlayerBioStats"
 
@@ -18,7 +18,7 @@ def decode_bios(listings: DataFrame) -> DataFrame:
     # Unpacking from an array keeps filters above this step, so each body is parsed once.
     decoded = listings.withColumn("doc", F.explode(F.array(decode_bio_document("body"))))
     d = F.col("doc")
-    reason = (F.when(d.isNull() | d[CORRUPT].isNotNull(), F.lit("unparsable"))
+    reason = (F.when(d.isNull(), F.lit("unparsable"))
               .when(d[BIO_LIST].isNull(), F.lit("no_bio_list")))
     return decoded.withColumn("reason", reason)
 
@@ -46,7 +46,7 @@ def bio_entries(decoded: DataFrame) -> DataFrame:
         else:
             cols.append((name, kind, e[key]))
     keep = [(c, "kept", F.col(c)) for c in ("season", "listing", "stored_at", "pos")]
-    return select_typed(flat, cols + keep)
+    return select_typed(flat, cols + keep, exponents=True)
 
 
 def bio_table(entries: DataFrame) -> DataFrame:

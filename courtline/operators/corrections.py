@@ -39,7 +39,7 @@ def document_corrections(files: DataFrame) -> DataFrame:
     kept = [(c, "kept", F.col(c)) for c in ("path", "sides", "pos")]
     counts = [(name, "int", F.col("p")[key]) for name, key in [("player_id", "PLAYER_ID"), *COMPARED]]
     values = F.struct("pos", *[name for name, _ in COMPARED])
-    compared = (select_typed(entries, kept + counts).where(F.col("player_id").isNotNull())
+    compared = (select_typed(entries, kept + counts, exponents=True).where(F.col("player_id").isNotNull())
                 .select("path", "player_id", values.alias("values"), F.inline("sides"))
                 .where("at is not null and before is not null")
                 .groupBy("path", "at", "before", "player_id")

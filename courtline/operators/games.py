@@ -9,7 +9,7 @@ from courtline.functions.casts import minutes_played, select_typed
 from courtline.functions.paths import home_code, is_game_json, season_from_path
 from courtline.functions.payloads import decode_game_document
 from courtline.operators.versions import latest_versions
-from courtline.schemas import BOX_COLUMNS, CORRUPT
+from courtline.schemas import BOX_COLUMNS
 
 # Reasons a stored game document cannot be used, in order of precedence.
 REJECT_REASONS = ("unparsable", "no_team_stats", "no_player_stats")
@@ -40,7 +40,7 @@ def decode_games(docs: DataFrame) -> DataFrame:
     d = F.col("doc")
     team_stats = d["TeamStats"]
     reason = (
-        F.when(d.isNull() | d[CORRUPT].isNotNull(), F.lit("unparsable"))
+        F.when(d.isNull(), F.lit("unparsable"))
         .when(team_stats.isNull() | (F.size(team_stats) == 0), F.lit("no_team_stats"))
         .when(d["PlayerStats"].isNull(), F.lit("no_player_stats"))
     )
@@ -105,7 +105,7 @@ def player_lines(classified: DataFrame) -> DataFrame:
             cols.append((name, kind, minutes_played(p[key])))
         else:
             cols.append((name, kind, p[key]))
-    return select_typed(flat, cols + [("season", "kept", F.col("season"))])
+    return select_typed(flat, cols + [("season", "kept", F.col("season"))], exponents=True)
 
 
 def box_scores(files: DataFrame, first: int | None = None, last: int | None = None,

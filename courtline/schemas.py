@@ -81,7 +81,8 @@ PLAYER_STAT_KEYS = [
 # Keys of the objects in a game document's TeamStats list, in feed order.
 TEAM_STAT_KEYS = ["GAME_ID", "TEAM_ID", "TEAM_NAME", "TEAM_ABBREVIATION", "TEAM_CITY"]
 
-CORRUPT = "_corrupt_record"
+# Set in the element that the decoder reads after a body, to tell that the body ended where it should.
+PARSED_TO_END = "_parsed_to_end"
 
 
 def _text_struct(keys: list[str]) -> T.StructType:
@@ -112,12 +113,10 @@ BIO_ENTRY = _text_struct([key for _, key, _ in BIO_COLUMNS])
 GAME_DOCUMENT = T.StructType([
     T.StructField("TeamStats", T.ArrayType(TEAM_STAT)),
     T.StructField("PlayerStats", T.ArrayType(PLAYER_STAT)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 BIO_DOCUMENT = T.StructType([
     T.StructField("LeagueDashPlayerBioStats", T.ArrayType(BIO_ENTRY)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 BOX_TABLE = _table_schema(BOX_COLUMNS, with_season=True)
