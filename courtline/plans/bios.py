@@ -44,12 +44,17 @@ def build_player_bios_into(spark: SparkSession, root: str, out: str, first: int
     entries = bios.bio_entries(decoded)
     if drop_nameless:
         entries = bios.drop_nameless(entries)
+    rejects = decoded.where(F.col("reason").isNotNull()).select("listing", "stored_at", "reason", "season")
+    return write_player_bios(entries, rejects, out, first, last)
+
+
+def write_player_bios(entries: DataFrame, rejects: DataFrame, out: str, first: int | None, last: int | None) -> DataFrame:
+    """Replace the seasons in [first, last] of the bio table and of its rejects below ``out``."""
     span = range(first, last + 1) if first is not None and last is not None else None
     write_seasons(bios.bio_table(entries), f"{out}/player_bios", mode="replace", seasons=span,
                   cluster=["player_id"], in_order=True)
-    write_seasons(decoded.where(F.col("reason").isNotNull()).select("listing", "stored_at", "reason", "season"),
-                  f"{out}/rejects", mode="replace", seasons=span)
-    return spark.read.parquet(f"{out}/player_bios").select(*BIO_NAMES, "season")
+    write_seasons(rejects, f"{out}/rejects", mode="replace", seasons=span)
+    return entries.sparkSession.read.parquet(f"{out}/player_bios").select(*BIO_NAMES, "season")
 
 
 def build_player_bios(spark: SparkSession, root: str) -> DataFrame:

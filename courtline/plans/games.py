@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.payloads import encode_payload
-from courtline.operators import games, player_games as clean, quality
+from courtline.operators import comparison, games, player_games as clean, quality, ratings
 from courtline.operators.bios import current_listings, decode_bios
 from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
@@ -39,11 +39,14 @@ def classified_documents(spark: SparkSession, root: str, first: int | None = Non
     Season bounds and sets are applied to the archive keys before any decoding.
     """
     files = read_table(spark, root, "game_files")
-    docs = games.current_game_documents(files, first, last, seasons)
-    classified = games.classify_games(games.decode_games(docs), home_first)
-    path = new_work_dir(spark, "classified-games")
-    classified.write.parquet(path)
-    return spark.read.parquet(path)
+    return classified_once(games.current_game_documents(files, first, last, seasons), home_first)
+
+
+def classified_once(docs: DataFrame, home_first: bool = True) -> DataFrame:
+    """Current documents decoded and classified, kept in a work table so that each is parsed once."""
+    path = new_work_dir(docs.sparkSession, "classified-games")
+    games.classify_games(games.decode_games(docs), home_first).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int | None = DEFAULT_FIRST,
@@ -55,7 +58,13 @@ def build_box_scores_into(spark: SparkSession, root: str, out: str, first: int |
     usable game); other seasons already under ``out`` stay as they are.  With
     ``strict`` an unusable document fails the build before anything is written.
     """
-    classified = classified_documents(spark, root, first, last, home_first)
+    return write_box_scores(classified_documents(spark, root, first, last, home_first), out, first, last, strict)
+
+
+def write_box_scores(classified: DataFrame, out: str, first: int | None, last: int | None,
+                     strict: bool = False) -> DataFrame:
+    """Replace the seasons in [first, last] below ``out`` by what classified documents give."""
+    spark = classified.sparkSession
     if strict:
         bad = classified.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
         if bad:
@@ -157,6 +166,37 @@ def team_game_log(spark: SparkSession, root: str) -> DataFrame:
     return clean.team_game_log(player_games(spark, root), read_table(spark, root, "scoreboard_days"))
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's scoring margin per season, plain and adjusted for its opponents."""
+    return ratings.team_ratings(team_game_log(spark, root))
+
+
+def compare_box_tables(spark: SparkSession, root: str, before: str | None = None, after: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Compare the box tables at ``before`` and ``after`` season by season, line by line.
+
+    By default the table built from each path's first version is compared with the
+    one built from its latest.  Lines without an equal partner are written to
+    ``out/unpaired``, with the table they come from.
+    """
+    out = out or new_work_dir(spark, "comparison")
+    if before is None:
+        files = read_table(spark, root, "game_files").select("path", "stored_at", "body")
+        stored = files.groupBy("path").agg(F.min(F.struct("stored_at", "body")).alias("v")).select("path", "v.*")
+        docs = games.current_game_documents(stored, DEFAULT_FIRST, DEFAULT_LAST)
+        before = f"{out}/before"
+        write_box_scores(classified_once(docs), before, DEFAULT_FIRST, DEFAULT_LAST)
+        before = f"{before}/box_scores"
+    if after is None:
+        build_box_scores_into(spark, root, f"{out}/after")
+        after = f"{out}/after/box_scores"
+    counted = comparison.unpaired_lines(*(spark.read.parquet(p).select(*BOX_NAMES, "season") for p in (before, after)))
+    counted.write.parquet(f"{out}/counted")
+    counted = spark.read.parquet(f"{out}/counted")
+    comparison.without_partner(counted).write.parquet(f"{out}/unpaired")
+    return comparison.compared_by_season(counted)
+
+
 def rebuild_seasons(spark: SparkSession, root: str, seasons=None) -> DataFrame:
     """Start from the imported legacy table and rebuild the chosen seasons from the archive.
 
@@ -232,6 +272,20 @@ SELECT 'game' AS source, path AS name, stored_at, reason FROM classified_docs WH
 UNION ALL
 SELECT 'bio', CAST(listing AS VARCHAR), stored_at, reason FROM classified_bios WHERE reason IS NOT NULL"""
 
+_FIRST_LINES_CTE = (BUILT_LINES_CTE.replace("arg_max(body", "arg_min(body").replace("current_docs", "first_docs")
+                    .replace("classified_docs", "first_classified").replace("kept_docs", "first_kept")
+                    .replace("game_docs", "first_games").replace("exploded", "first_exploded").replace("built_lines", "first_lines"))
+_LINE = ", ".join(f'"{c}"' for c in [*BOX_NAMES, "season"])
+
+COMPARE_BOX_TABLES_SQL = f"""WITH {BUILT_LINES_CTE}, {_FIRST_LINES_CTE},
+counted AS (
+  SELECT {_LINE}, count(*) FILTER (WHERE NOT latest) AS a, count(*) FILTER (WHERE latest) AS b
+  FROM (SELECT {_LINE}, false AS latest FROM first_lines UNION ALL SELECT {_LINE}, true FROM built_lines)
+  WHERE season BETWEEN 1996 AND 2018 GROUP BY ALL)
+SELECT season, sum(a)::BIGINT AS lines_before, sum(b)::BIGINT AS lines_after,
+  sum(greatest(a - b, 0))::BIGINT AS only_before, sum(greatest(b - a, 0))::BIGINT AS only_after
+FROM counted GROUP BY season"""
+
 ALL_STAR_GAMES_SQL = f"""WITH {CLASSIFIED_DOCS_CTE}
 SELECT path, CASE WHEN coalesce(json_extract_string(body, '$.TeamStats[0].TEAM_CITY') = 'Team', false)
                   THEN 'city' ELSE 'code' END AS rule

@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.calendar import format_dates
 from courtline.functions.paths import game_id_from_path
 from courtline.operators import schedule
+from courtline.operators.bios import current_listings, decode_bios
 from courtline.operators.games import current_game_documents, decode_games
 from courtline.sources.raw import read_table
 
@@ -50,6 +52,38 @@ def missing_game_documents(spark: SparkSession, root: str) -> DataFrame:
     return schedule.missing_game_documents(manifest, archived, exported)
 
 
+def plan_fetches(spark: SparkSession, root: str, first_date: dt.date | None = None,
+                 last_date: dt.date | None = None) -> DataFrame:
+    """(kind, request, season_label, key): every request to the feed that the days from ``first_date`` to ``last_date`` still need.
+
+    ``scoreboard``: a day without a successful fetch, as month/day/year.  ``game``:
+    the id of a scheduled game without a usable document.  ``bio``: the start year of
+    a season without a usable listing.  By default the days are those of the stored
+    scoreboards.
+    """
+    days = read_table(spark, root, "scoreboard_days")
+    if first_date is None or last_date is None:
+        span = days.agg(F.min("game_date"), F.max("game_date")).first()
+        first_date, last_date = first_date or span[0], last_date or span[1]
+    if first_date is None or first_date > last_date:
+        return spark.createDataFrame([], "kind string, request string, season_label string, key string")
+    fetched = days.where(F.col("game_header").isNotNull()).select(F.col("game_date").alias("day"))
+    text = F.lit(None).cast("string")
+    scoreboards = (schedule.day_calendar(spark, first_date, last_date).join(fetched, "day", "left_anti")
+                   .select(F.lit("scoreboard").alias("kind"), format_dates("day")["request_date"].alias("request"),
+                           text.alias("season_label"), text.alias("key")))
+    missing = missing_game_documents(spark, root).where(F.col("game_date").between(F.lit(first_date), F.lit(last_date)))
+    labels = schedule.game_manifest(days).select("game_date", "game_id", "season_label")
+    latest = (missing.join(labels, ["game_date", "game_id"]).groupBy("game_id")
+              .agg(F.max_by(F.struct("season_label", "key"), "game_date").alias("v")))
+    games = latest.select(F.lit("game").alias("kind"), F.col("game_id").alias("request"), "v.season_label", "v.key")
+    bounds = [d.year - (d.month < 10) for d in (first_date, last_date)]
+    listed = decode_bios(current_listings(read_table(spark, root, "bio_docs"))).where("reason is null").select("season")
+    bios = (schedule.season_manifest(spark, *bounds).join(listed, "season", "left_anti")
+            .select(F.lit("bio").alias("kind"), F.col("season").cast("string").alias("request"), "season_label", "key"))
+    return scoreboards.union(games).union(bios)
+
+
 def scoreboard_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days in the scoreboard span without a successful fetch."""
     return schedule.scoreboard_gaps(read_table(spark, root, "scoreboard_days"))
@@ -122,3 +156,21 @@ listed AS (SELECT game_date AS day, count(DISTINCT h.GAME_ID) AS games FROM elem
 SELECT s.day, CAST(year(s.day) - CASE WHEN month(s.day) < 10 THEN 1 ELSE 0 END AS INTEGER) AS season,
   coalesce(l.games, 0) AS games
 FROM span s LEFT JOIN listed l USING (day)"""
+
+PLAN_FETCHES_SQL = f"""WITH {_MANIFEST},
+span AS (SELECT min(game_date) AS a, max(game_date) AS b FROM scoreboard_days),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+missing AS ({MISSING_GAME_DOCUMENTS_SQL}),
+seasons AS (SELECT unnest(range(year(a) - (month(a) < 10)::INT, year(b) - (month(b) < 10)::INT + 1)) AS season FROM span),
+listings AS (SELECT season, arg_max(body, stored_at) AS body FROM bio_docs GROUP BY listing, season),
+listed AS (SELECT season FROM listings
+           WHERE coalesce(json_valid(body), false) AND json_type(body, '$.LeagueDashPlayerBioStats') = 'ARRAY')
+SELECT 'scoreboard' AS kind, strftime(day, '%-m/%-d/%Y') AS request, NULL::VARCHAR AS season_label, NULL::VARCHAR AS key
+FROM days WHERE day NOT IN (SELECT game_date FROM scoreboard_days WHERE game_header IS NOT NULL)
+UNION ALL
+SELECT 'game', game_id, arg_max(season_label, game_date), arg_max(key, game_date)
+FROM missing JOIN manifest USING (game_date, game_id, key) GROUP BY game_id
+UNION ALL
+SELECT 'bio', season::VARCHAR, season::VARCHAR || '-' || right((season + 1)::VARCHAR, 2),
+  'player/player_bio_stats/' || season::VARCHAR || '.json'
+FROM seasons WHERE season NOT IN (SELECT season FROM listed)"""
