@@ -109,9 +109,10 @@ def repeated_starts(docs: DataFrame, id_column: str, text_column: str, length: i
     found = written(texts.where(F.length("bytes") >= length).mapInArrow(
         _anchor_rows(depths), f"doc {doc}, first int, last int, at int, bucket long, around long"), "anchors")
 
-    buckets = (found.groupBy("bucket")
-               .agg(F.count(F.lit(1)).alias("members"), (F.min("around") != F.max("around")).alias("mixed"))
-               .where("members > 1").select("bucket", "mixed"))
+    # As a table of its own it leaves Spark free to split the bucket of a very common passage in the join.
+    buckets = written(found.groupBy("bucket")
+                      .agg(F.count(F.lit(1)).alias("members"), (F.min("around") != F.max("around")).alias("mixed"))
+                      .where("members > 1").select("bucket", "mixed"), "bucket-sizes")
     shared = written(found.join(buckets, "bucket"), "buckets")
 
     mixed = shared.where("mixed")
