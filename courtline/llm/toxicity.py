@@ -30,7 +30,7 @@ STEMS = (4, 5, 6)
 FEATURES = 1 << 20
 # Log-odds of a sentence without telling words: a long clean document stays clean.
 NEUTRAL = -14.0
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 100_000
 
 
 def word_features(word: str) -> list[int]:
