@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from courtline.plans import bios, careers, checks, games, identities, schedule, seasons, streams, teams
+from courtline.plans import bios, careers, checks, daily_load, folders, forecasts, games, identities, schedule, seasons, streams, teams
 
 JOBS = {
     # careers and single games
@@ -77,4 +77,14 @@ JOBS = {
     "player_games": games.player_games,
     "team_game_log": games.team_game_log,
     "player_season_bio_join": bios.player_season_bio_join,
+    # daily work, ratings and forecasts
+    "load_game_days": daily_load.load_game_days,
+    "plan_fetches": schedule.plan_fetches,
+    "compare_box_tables": games.compare_box_tables,
+    "team_ratings": games.team_ratings,
+    "project_player_scoring": forecasts.project_player_scoring,
+    # over a folder of JSON files, with --set out=<where the tables go>
+    "build_from_json_folder": folders.build_from_json_folder,
+    "build_bios_from_json_folder": folders.build_bios_from_json_folder,
+    "follow_json_folder": folders.follow_json_folder,
 }
