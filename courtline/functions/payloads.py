@@ -30,8 +30,9 @@ def _decode(body: Column, document: T.StructType) -> Column:
     quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
     element = T.StructType([*document.fields, T.StructField(PARSED_TO_END, T.StringType())])
     read = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{PARSED_TO_END}":"yes"}}]')), T.ArrayType(element), _STRICT)
-    whole = (F.size(read) == 2) & (F.get(read, F.lit(1))[PARSED_TO_END] == "yes")
-    return F.when(whole, F.get(read, F.lit(0)))
+    # As the element of an array, the parsed body is computed once for all uses.
+    return F.get(F.transform(F.array(read), lambda r: F.when(
+        (F.size(r) == 2) & (F.get(r, F.lit(1))[PARSED_TO_END] == "yes"), F.get(r, F.lit(0)))), F.lit(0))
 
 
 def decode_game_document(body) -> Column:
