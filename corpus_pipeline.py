@@ -8,10 +8,16 @@ what is left is packed into token sequences.
 Null and empty texts, repeated rows and empty tables pass through every stage
 without an error.  Texts without a letter have no language and go with the
 second stage.
+
+Every stage sets ``spark.sql.execution.arrow.maxRecordsPerBatch`` of the session
+to ``TEXTS_AT_ONCE``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +30,22 @@ from courtline.llm.suffix_dedup import readable, without_repeats
 
 # Passages of about 50 words have more UTF-8 bytes than this in all the languages of the corpus.
 REPEAT_BYTES = 200
+# Rows per batch sent to Python.  Spark's usual 10,000 are meant for short rows; so many texts are held
+# several times over by the executor and its Python workers.
+TEXTS_AT_ONCE = 1000
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with batches of at most ``TEXTS_AT_ONCE`` rows, also when its result is computed later."""
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+
+    return prepared
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.5 by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
@@ -33,17 +53,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.scored(F.col("text"), model)["score"] < 0.5)
 
 
+@in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that one language clearly compresses best."""
     model = compression_language.learn(docs)
     return docs.where(compression_language.identified(F.col("text"), model)["accepted"])
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with close SimHash fingerprints."""
     return without_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of ``REPEAT_BYTES`` or more that occur more than once.
 
@@ -54,6 +77,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing.packed(docs, tokenizer_file("byte_bpe_50k.json"))
