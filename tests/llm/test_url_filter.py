@@ -1,9 +1,12 @@
 """URL parts, rules and the character models, on made-up addresses."""
 
+import math
 import random
 
+import pytest
+
 from courtline.llm.queries import URL_RULES
-from courtline.llm.url_filter import judged_urls
+from courtline.llm.url_filter import ALPHABET, END, LONGEST, START, judged_urls, model_table, with_ratio
 
 SCHEMA = "page_id long, url string, host string, rule int"
 
@@ -37,6 +40,35 @@ def test_models_carry_the_rules_over_to_other_hosts(spark):
     assert verdicts[:100].count("allow") > 90 and verdicts[100:].count("block") > 90
 
 
+def plain_probability(texts, context, character):
+    """The chance of a character after a context, by looking through all texts each time."""
+    chance = 1 / ALPHABET
+    for start in range(len(context), -1, -1):
+        shorter = context[start:]
+        after = [t[i + len(shorter)] for t in texts for i in range(len(t) - len(shorter)) if t.startswith(shorter, i)]
+        if not after:
+            break
+        chance = (after.count(character) + len(set(after)) * chance) / (len(after) + len(set(after)))
+    return chance
+
+
+def test_ratios_equal_those_of_a_plain_model(spark):
+    rng = random.Random(3)
+    address = lambda letters: "h.org/" + "".join(rng.choices(letters, k=rng.randrange(1, 12)))
+    known = [(address("aab-é"), True) for _ in range(12)] + [(address("abbz"), False) for _ in range(9)]
+    new = [known[0][0], "h.org/abab", "h.org/zzé", "other.net/q", ""]
+    model = model_table(spark.createDataFrame(known, "address string, allow boolean"))
+    urls = spark.createDataFrame([(i, a, "", i % 2) for i, a in enumerate(new)], "id long, host string, path string, block long")
+    found = [r.ratio for r in with_ratio(urls, model).orderBy("id").collect()]
+    classes = [[START + a + END for a, allow in known if allow == wanted] for wanted in (True, False)]
+    for a, ratio in zip(new, found):
+        text, expected = START + a + END, 0.0
+        for i in range(1, len(text)) if a else ():
+            good, bad = (plain_probability(c, text[max(0, i + 1 - LONGEST):i], text[i]) for c in classes)
+            expected += (math.log(good) - math.log(bad)) / (len(text) - 1)
+        assert ratio == pytest.approx(expected), a
+
+
 def test_rare_words_count_among_many_urls(spark):
     """Words of six made-up urls are still known after half a million other characters of each class."""
     rng = random.Random(2)
