@@ -1,8 +1,8 @@
 """Archived games per game day, counted as documents stream in, late ones included.
 
-Streaming deduplication on (game day, game id) keeps the pairs seen so far in
-the state store, so each pair is emitted once however often or late it
-arrives; the counts are sums over the emitted pairs.
+Every batch stores its distinct pairs of game day and game id.  Pairs that come
+again in a later batch are counted once when the counts are read, so the stream
+itself keeps no state that would grow with the games ever seen.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ class GamesPerDayStream:
         self.root = root.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/pairs/batch_id={batch_id}")
+        pairs = batch.dropDuplicates(["game_day", "game_id"])
+        pairs.write.mode("overwrite").parquet(f"{self.root}/pairs/batch_id={batch_id}")
 
     def start(self, stream: DataFrame):
         pairs = (stream.select("path").where(is_game_json("path"))
                  .select(game_day_from_path("path").alias("game_day"),
-                         game_id_from_path("path").alias("game_id"))
-                 .dropDuplicates(["game_day", "game_id"]))
+                         game_id_from_path("path").alias("game_id")))
         return (pairs.writeStream.foreachBatch(self.process_batch)
                 .option("checkpointLocation", f"{self.root}/_checkpoint")
                 .trigger(availableNow=True).start())
