@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from courtline.plans import bios, careers, checks, daily_load, folders, forecasts, games, identities, schedule, seasons, streams, teams
+from courtline.plans import bios, careers, checks, daily_load, folders, forecasts, games, identities, rates, schedule, seasons, streams, teams
 
 JOBS = {
     # careers and single games
@@ -83,6 +83,9 @@ JOBS = {
     "compare_box_tables": games.compare_box_tables,
     "team_ratings": games.team_ratings,
     "project_player_scoring": forecasts.project_player_scoring,
+    "player_season_rates": rates.player_season_rates,
+    "team_stats": rates.team_stats,
+    "player_game_features": rates.player_game_features,
     # over a folder of JSON files, with --set out=<where the tables go>
     "build_from_json_folder": folders.build_from_json_folder,
     "build_bios_from_json_folder": folders.build_bios_from_json_folder,
