@@ -85,6 +85,7 @@ JOBS = {
     "project_player_scoring": forecasts.project_player_scoring,
     "player_season_rates": rates.player_season_rates,
     "team_stats": rates.team_stats,
+    "player_impact": rates.player_impact,
     "player_game_features": rates.player_game_features,
     # over a folder of JSON files, with --set out=<where the tables go>
     "build_from_json_folder": folders.build_from_json_folder,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import player_games as clean
 from courtline.operators import rates
+from courtline.operators.impact import player_impact as impact_of
 from courtline.plans.games import DEFAULT_FIRST, DEFAULT_LAST, player_games
 from courtline.sources.raw import read_table
 from courtline.sources.seasons import write_seasons
@@ -22,6 +23,12 @@ def team_stats(spark: SparkSession, root: str) -> DataFrame:
     return rates.team_stats(player_games(spark, root))
 
 
+def player_impact(spark: SparkSession, root: str, weight: float = 20.0) -> DataFrame:
+    """Every player's effect on the score margin per season; a larger ``weight`` draws ratings closer to zero."""
+    lines = player_games(spark, root)
+    return impact_of(lines, clean.team_game_log(lines, read_table(spark, root, "scoreboard_days")), weight)
+
+
 def player_game_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The training table for forecasts of single games, written to ``out`` (default: a fresh folder) by season."""
     out = out or new_work_dir(spark, "player-game-features")

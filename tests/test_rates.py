@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 
 from courtline.operators import player_games, rates
 from courtline.operators.box_lines import full_types
+from courtline.operators.impact import player_impact
 from courtline.plans import rates as plans
 from courtline.schemas import BOX_TABLE
 
@@ -120,6 +122,26 @@ def test_features_look_only_at_earlier_days(made_up, tables):
     same({tuple(r[:2]): r[7:] for r in found}, expected)
 
 
+def test_impact_solves_the_least_squares(made_up, tables):
+    found = {tuple(r[:2]): r[2:] for r in player_impact(*tables, weight=3.0).collect()}
+    for season in (2000, 2001):
+        games = [s for s in two_team_games(made_up[0]).values() if next(iter(s.values()))[0]["season"] == season]
+        on_court = [[r for own in sides.values() for r in own if (r["min"] or 0) > 0] for sides in games]
+        players = sorted({r["player_id"] for game in on_court for r in game})
+        shares, margins = np.zeros((len(games), len(players))), []
+        for i, (sides, game) in enumerate(zip(games, on_court)):
+            first, second = sides
+            margins.append(sums(sides[first])["pts"] - sums(sides[second])["pts"])
+            for r in game:
+                shares[i, players.index(r["player_id"])] = r["min"] / 48 * (1 if r["team_abbreviation"] == first else -1)
+        # The weight on squared ratings is the same as one more game of margin zero for each player.
+        ratings = np.linalg.lstsq(np.r_[shares, np.sqrt(3) * np.eye(len(players))], np.r_[margins, np.zeros(len(players))])[0]
+        expected = {(season, p): (sum(r["player_id"] == p for g in on_court for r in g),
+                                  sum(r["min"] for g in on_court for r in g if r["player_id"] == p), rating)
+                    for p, rating in zip(players, ratings)}
+        same({k: v for k, v in found.items() if k[0] == season}, expected)
+
+
 def test_given_tables(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
     players, teams, features = plans.player_season_rates(spark, root), plans.team_stats(spark, root), plans.player_game_features(
@@ -132,5 +154,6 @@ def test_given_tables(spark, data_root, scratch):
 
 def test_no_lines(tables):
     lines, log = (t.limit(0) for t in tables)
-    for empty in (rates.player_season_rates(lines), rates.team_stats(lines), rates.player_game_features(lines, log)):
+    for empty in (rates.player_season_rates(lines), rates.team_stats(lines), rates.player_game_features(lines, log),
+                  player_impact(lines, log)):
         assert empty.collect() == []
