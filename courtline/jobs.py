@@ -83,6 +83,8 @@ JOBS = {
     "compare_box_tables": games.compare_box_tables,
     "team_ratings": games.team_ratings,
     "project_player_scoring": forecasts.project_player_scoring,
+    "forecast_games": forecasts.forecast_games,
+    "similar_players": forecasts.similar_players,
     "player_season_rates": rates.player_season_rates,
     "team_stats": rates.team_stats,
     "player_impact": rates.player_impact,
