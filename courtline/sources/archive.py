@@ -63,14 +63,34 @@ def archive_payloads(docs: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("season").json(path))
 
 
+def compare_copy(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per season, the rows of a table and of its copy; a season whose content differs is an error.
+
+    The content is the sum of all rows' hashes, so neither their order nor their
+    files matter, but a changed value and a row stored twice do.
+    """
+    # A row's hash skips nulls, so their places are hashed too.
+    row = F.xxhash64(*source.columns, F.array(*[F.isnull(c) for c in source.columns])).cast("decimal(20,0)")
+    rows = source.select("season", F.lit(False).alias("copied"), row.alias("content")).union(
+        target.select("season", F.lit(True), -row))
+    seasons = rows.groupBy("season").agg(
+        F.count_if(~F.col("copied")).alias("source_rows"), F.count_if("copied").alias("target_rows"),
+        F.sum("content").alias("difference")).collect()
+    changed = [r.season for r in seasons if r.source_rows != r.target_rows or r.difference != 0]
+    if changed:
+        raise ValueError(f"the copy differs from its source in seasons {sorted(changed, key=str)}")
+    return source.sparkSession.createDataFrame(
+        [r[:3] for r in seasons], f"season {source.schema['season'].dataType.simpleString()}, source_rows long, target_rows long")
+
+
 def publish_dataset(spark: SparkSession, source: str, target: str, replace: bool = False) -> DataFrame:
     """Copy one season-partitioned Parquet table to ``target``, keeping its layout.
 
     An existing target is refused unless ``replace`` is set, which replaces
     exactly the seasons being published.  A target season that the source no
     longer has is refused too, since the result would not equal the source.
-    Write errors propagate.  Returns
-    per-season row counts at source and target.
+    Write errors propagate, and a copy whose content differs is an error too.
+    Returns per-season row counts at source and target.
     """
     src = spark.read.parquet(source)
     writer = src.write.partitionBy("season")
@@ -84,11 +104,4 @@ def publish_dataset(spark: SparkSession, source: str, target: str, replace: bool
     else:
         writer = writer.mode("error")
     writer.parquet(target)
-    dst = spark.read.parquet(target)
-    a = src.groupBy("season").agg(F.count(F.lit(1)).alias("source_rows"))
-    b = dst.groupBy("season").agg(F.count(F.lit(1)).alias("target_rows"))
-    return a.join(b, "season", "full").select(
-        "season",
-        F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-        F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
-    )
+    return compare_copy(src, spark.read.parquet(target))

@@ -10,6 +10,7 @@ from courtline.operators import bios, games
 from courtline.operators.box_lines import type_box_lines
 from courtline.sources import (archive_payloads, publish_dataset, read_archive, read_bio_csv,
                                read_box_csv, read_seasons, write_bio_csv, write_box_csv, write_seasons)
+from courtline.sources.archive import compare_copy
 from courtline.functions.payloads import encode_payload
 from courtline.schemas import BOX_NAMES, BOX_TEXT
 from tests.rows import game_doc, game_files, golden_box_lines, player, ts
@@ -108,6 +109,21 @@ def test_publish_copies_rows_per_season(spark, scratch):
         ["season=2000", "season=2001"]
 
 
+def test_a_copy_with_equal_counts_and_other_content_is_an_error(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "name string, pts int, reb int, season int")
+
+    rows = [("A", 1, None, 2000), ("A", 1, None, 2000), ("B", 2, 3, 2000), ("C", 4, 5, 2001), (None, None, None, None)]
+    source = table(*rows)
+    assert {tuple(r) for r in compare_copy(source, table(*rows[::-1]).repartition(3)).collect()} == \
+        {(2000, 3, 3), (2001, 1, 1), (None, 1, 1)}
+    assert compare_copy(table(*rows).limit(0), source.limit(0)).collect() == []
+    # A changed value, a value in another column, another row repeated, a lost row.
+    for at, row in ((2, ("B", 2, 4, 2000)), (0, ("A", None, 1, 2000)), (0, rows[2]), (2, rows[3])):
+        with pytest.raises(ValueError, match="2000"):
+            compare_copy(source, table(*rows[:at], row, *rows[at + 1:]))
+
+
 def test_append_adds_rows_to_existing_seasons(spark, scratch):
     table = type_box_lines(golden_box_lines(spark))
     path = f"{scratch}/box"
