@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GAME_MINUTES = 48
-SUMS = "season int, player_id int, other_id int, product double, pull double, games long, minutes long"
+# How far a rating may be from the exact solution.
+ACCURACY = 1e-8
 
 
-def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What some games add to the equations of their seasons, one row per pair of players who met.
+def solved_ratings(game: np.ndarray, player: np.ndarray, share: np.ndarray, margin: np.ndarray, weight: float) -> np.ndarray:
+    """Ratings that minimise the squared errors of ``margin`` plus ``weight`` times their own squares.
 
-    A player's row with itself also has the right side of its equation, its games and its minutes.
+    ``game``, ``player`` and ``share`` have one entry per line.  Conjugate gradients
+    need only sums over the lines, so memory grows with them and not with the square of the players.
     """
-    for batch in batches:
-        for season, games in batch.groupby("season", dropna=False):
-            players, column = np.unique(np.concatenate(games["players"].tolist()), return_inverse=True)
-            minutes = np.zeros((len(games), len(players)))
-            np.add.at(minutes, (np.repeat(np.arange(len(games)), games["players"].map(len)), column),
-                      np.concatenate(games["minutes"].tolist()))
-            products = minutes.T @ minutes
-            a, b = np.nonzero(products)
-            itself = a == b
-            yield pd.DataFrame({
-                "season": season, "player_id": players[a], "other_id": players[b], "product": products[a, b],
-                "pull": (minutes.T @ games["margin"].to_numpy(float))[a] * itself,
-                "games": np.count_nonzero(minutes, axis=0)[a] * itself,
-                "minutes": np.abs(minutes).sum(axis=0).astype(int)[a] * itself})
+    games, players = len(margin), int(player.max()) + 1
+    scale = np.bincount(player, share ** 2, players) + weight
+    ratings, error = np.zeros(players), margin.astype(float)
+    slope = first = np.bincount(player, share * error[game], players)
+    step, size = slope / scale, slope @ (slope / scale)
+    # No rating is further off than the slope's length divided by the weight.
+    while np.linalg.norm(slope) > max(ACCURACY * weight, 1e-14 * np.linalg.norm(first)):
+        change = np.bincount(game, share * step[player], games)
+        length = size / (change @ change + weight * (step @ step))
+        ratings += length * step
+        error -= length * change
+        slope = np.bincount(player, share * error[game], players) - weight * ratings
+        size, before = slope @ (slope / scale), size
+        step = slope / scale + size / before * step
+    return ratings
 
 
 def player_impact(lines: DataFrame, log: DataFrame, weight: float = 20.0) -> DataFrame:
@@ -40,8 +41,7 @@ def player_impact(lines: DataFrame, log: DataFrame, weight: float = 20.0) -> Dat
     A game's margin is expected to be the players' ratings, each by the share of the
     game that the player was on court, added up for one team and taken off for the
     other.  Ratings minimise the squared errors of a season plus ``weight`` times
-    their own squares.  Games are summed up by pair of players where they are
-    read, so a season's task gets one row for each pair, however many games there are.
+    their own squares.  A season's task holds three numbers for each of its lines.
     """
     if weight <= 0:
         raise ValueError("weight must be above 0")
@@ -54,17 +54,16 @@ def player_impact(lines: DataFrame, log: DataFrame, weight: float = 20.0) -> Dat
              .agg(F.first("margin").alias("margin"), F.collect_list(F.struct(
                  "player_id", (F.col("side") * F.col("min")).alias("minutes"))).alias("p"))
              .select("season", "margin", F.col("p.player_id").alias("players"), F.col("p.minutes").alias("minutes")))
-    sums = (games.mapInPandas(_summed, SUMS).groupBy("season", "player_id", "other_id")
-            .agg(*[F.sum(c).alias(c) for c in ("product", "pull", "games", "minutes")]))
 
-    def solved(pairs: pd.DataFrame) -> pd.DataFrame:
-        own = pairs[pairs["player_id"] == pairs["other_id"]].sort_values("player_id")
-        players = own["player_id"].to_numpy()
-        matrix = np.zeros((len(players), len(players)))
-        matrix[np.searchsorted(players, pairs["player_id"]), np.searchsorted(players, pairs["other_id"])] = (
-            pairs["product"] / GAME_MINUTES ** 2)
-        ratings = np.linalg.solve(matrix + weight * np.eye(len(players)), own["pull"].to_numpy() / GAME_MINUTES)
-        return own[["season", "player_id", "games", "minutes"]].assign(rating=ratings)
+    def solved(season: pa.Table) -> pa.Table:
+        lists = season["players"].combine_chunks()
+        game = np.repeat(np.arange(len(season)), lists.value_lengths().to_numpy())
+        players, player = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        minutes = season["minutes"].combine_chunks().flatten().to_numpy()
+        ratings = solved_ratings(game, player, minutes / GAME_MINUTES, season["margin"].to_numpy(), weight)
+        return pa.table({
+            "season": pa.array([season["season"][0].as_py()] * len(players), pa.int32()), "player_id": players,
+            "games": np.bincount(player), "minutes": np.bincount(player, np.abs(minutes)).astype(np.int64), "rating": ratings})
 
-    return sums.groupBy("season").applyInPandas(
+    return games.groupBy("season").applyInArrow(
         solved, "season int, player_id int, games long, minutes long, rating double")

@@ -142,6 +142,20 @@ def test_impact_solves_the_least_squares(made_up, tables):
         same({k: v for k, v in found.items() if k[0] == season}, expected)
 
 
+def test_impact_of_more_players_than_a_square_matrix_could_hold(spark):
+    # Game g has the players 20 g to 20 g + 19, all on court throughout, and is won by g % 7 + 1 points.
+    seats = spark.range(60_000).selectExpr("string(id div 20) as game_id", "int(id) as player_id", "48 as min",
+                                           "if(id % 2 = 0, 'AAA', 'BBB') as team_abbreviation")
+    log = spark.range(3_000).selectExpr("string(id) as game_id", "2000 as season", "int(id % 7 + 1) as margin").selectExpr(
+        "game_id", "season", "inline(array(struct('AAA' as team_abbreviation, 'BBB' as opponent, margin as pts, 0 as opp_pts), "
+        "struct('BBB' as team_abbreviation, 'AAA' as opponent, 0 as pts, margin as opp_pts)))")
+    found = np.array([(r.player_id, r.rating) for r in player_impact(seats, log, weight=5.0).collect()])
+    players = found[:, 0].astype(int)
+    assert len(set(players)) == 60_000
+    expected = (players // 20 % 7 + 1) / 25 * np.where(players % 2 == 0, 1, -1)
+    assert np.abs(found[:, 1] - expected).max() < 1e-6
+
+
 def test_given_tables(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
     players, teams, features = plans.player_season_rates(spark, root), plans.team_stats(spark, root), plans.player_game_features(
