@@ -74,12 +74,17 @@ def game_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("path", "reason", "season")
 
 
+def older_documents(documents: DataFrame) -> DataFrame:
+    """The paths of usable documents whose game was stored later under another path."""
+    game = F.coalesce(F.nullif(F.regexp_extract("path", r"([^/]*)-[^/]*$", 1), F.lit("")), F.col("path"))
+    newest = documents.groupBy(game.alias("game")).agg(F.max(F.struct("stored_at", "path")).alias("v")).select("v.path")
+    return documents.select("path").join(newest, "path", "left_anti")
+
+
 def one_document_per_game(classified: DataFrame) -> DataFrame:
     """Usable documents, and of a game stored under several paths only the one written last."""
     usable = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
-    game = F.coalesce(F.nullif(F.regexp_extract("path", r"([^/]*)-[^/]*$", 1), F.lit("")), F.col("path"))
-    newest = usable.groupBy(game.alias("game")).agg(F.max(F.struct("stored_at", "path")).alias("v")).select("v.path")
-    return usable.join(newest, "path", "left_semi")
+    return usable.join(older_documents(usable), "path", "left_anti")
 
 
 def all_star_games(classified: DataFrame) -> DataFrame:
@@ -95,7 +100,20 @@ def player_lines(classified: DataFrame) -> DataFrame:
     flattened.  A game stored under two paths gives its lines twice.
     """
     kept = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
-    flat = kept.select("season", "home", F.explode("players").alias("p"))
+    return _typed_players(kept.select("season", "home", F.explode("players").alias("p")))
+
+
+def document_lines(classified: DataFrame) -> DataFrame:
+    """The same rows with the ``path`` and ``stored_at`` of their document and their ``place`` in it.
+
+    A document without players has one row, whose place is null.
+    """
+    kept = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
+    return _typed_players(kept.select("path", "stored_at", "season", "home", F.posexplode_outer("players").alias("place", "p")),
+                          "path", "stored_at", "place")
+
+
+def _typed_players(flat: DataFrame, *carried: str) -> DataFrame:
     p = F.col("p")
     cols = []
     for name, key, kind in BOX_COLUMNS:
@@ -105,7 +123,7 @@ def player_lines(classified: DataFrame) -> DataFrame:
             cols.append((name, kind, minutes_played(p[key])))
         else:
             cols.append((name, kind, p[key]))
-    return select_typed(flat, cols + [("season", "kept", F.col("season"))], exponents=True)
+    return select_typed(flat, cols + [(c, "kept", F.col(c)) for c in ("season", *carried)], exponents=True)
 
 
 def box_scores(files: DataFrame, first: int | None = None, last: int | None = None,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtline.operators.box_lines import full_types
@@ -16,33 +16,50 @@ SPELLED = ("player_name", "start_position")
 
 def candidate_lines(archive: DataFrame, legacy: DataFrame) -> DataFrame:
     """Lines of both sources, fully typed; a game found in the archive takes no legacy lines, and all-star games go."""
-    stored = archive.select("game_id").distinct()
-    lines = full_types(archive.unionByName(legacy.join(stored, "game_id", "left_anti").select(*archive.columns)))
+    lines = full_types(archive.select(*BOX_NAMES, "season", F.lit(True).alias("archived"))
+                       .unionByName(legacy.select(*BOX_NAMES, "season", F.lit(False).alias("archived"))))
     texts = {c: F.nullif(F.trim(c) if c == "player_name" else F.col(c), F.lit(""))
              for c in BOX_TEXT_NAMES if dict(lines.dtypes)[c] == "string"}
     lines = lines.withColumns(texts)
     lines = lines.withColumn("home_game", F.when(F.col("team_abbreviation").isNotNull(), F.col("home_game")))
-    all_star = lines.where(F.col("team_abbreviation").isin(*ALL_STAR_CODES)).select("game_id").distinct()
-    return lines.join(all_star, "game_id", "left_anti").select(*BOX_NAMES, "season")
+    game = _group("game_id")
+    all_star = F.coalesce(F.col("team_abbreviation").isin(*ALL_STAR_CODES), F.lit(False))
+    # Lines without a game belong to no game that another line could speak for.
+    return (lines.withColumns({"stored": F.bool_or("archived").over(game), "all_star": F.bool_or(all_star).over(game)})
+            .where(F.col("game_id").isNull() | (~F.col("all_star") & (F.col("archived") | ~F.col("stored"))))
+            .select(*BOX_NAMES, "season"))
 
 
-def merged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): one line per game and player, and the lines that cannot be merged, with a ``reason``.
+def _group(*keys: str) -> WindowSpec:
+    """All lines that agree in ``keys``; the order is the same for games and for their players, so one sort serves both."""
+    return (Window.partitionBy(*keys).orderBy(*[k for k in KEYS if k not in keys], "season")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """One line per game and player, and the lines that cannot be merged, which have a ``reason``.
 
     Copies of a line fill each other's gaps.  If they disagree, or lack the
-    game or the player, all of them are quarantined.
+    game or the player, all of them are kept as they are.
     """
-    named = F.col("game_id").isNotNull() & F.col("player_id").isNotNull()
+    copies = _group(*KEYS)
     values = [c for c in lines.columns if c not in KEYS]
-    merged = (lines.where(named).groupBy(*KEYS)
-              .agg(*[F.min(c).alias(c) for c in values],
-                   F.greatest(*[F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in values if c not in SPELLED])
-                   .alias("conflict")))
-    clean = merged.where("not conflict").select(*lines.columns)
-    disputed = lines.join(merged.where("conflict").select(*KEYS), KEYS, "left_semi").select(*lines.columns)
-    unnamed = lines.where(~named)
-    return clean, (disputed.withColumn("reason", F.lit("conflicting_values"))
-                   .unionByName(unnamed.withColumn("reason", F.lit("missing_key"))))
+    least = {f"least_{c}": F.min(c).over(copies) for c in values}
+    most = {f"most_{c}": F.max(c).over(copies) for c in values if c not in SPELLED}
+    nth = F.row_number().over(Window.partitionBy(*KEYS).orderBy("season"))
+    conflict = F.greatest(*[F.coalesce(F.col(f"least_{c}") != F.col(f"most_{c}"), F.lit(False)) for c in values if c not in SPELLED])
+    reason = (F.when(F.col("game_id").isNull() | F.col("player_id").isNull(), F.lit("missing_key"))
+              .when(conflict, F.lit("conflicting_values")))
+    return (lines.withColumns(least | most | {"nth": nth}).withColumn("reason", reason)
+            .where("reason is not null or nth = 1")
+            .select(*[F.when(F.col("reason").isNull(), F.col(f"least_{c}")).otherwise(F.col(c)).alias(c) if c in values else c
+                      for c in lines.columns], "reason"))
+
+
+def merged_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) of ``judged_lines``: the lines without and with a ``reason``."""
+    judged = judged_lines(lines)
+    return judged.where("reason is null").drop("reason"), judged.where("reason is not null")
 
 
 def team_game_log(lines: DataFrame, scoreboards: DataFrame) -> DataFrame:

@@ -151,16 +151,31 @@ def box_history(spark: SparkSession, root: str) -> DataFrame:
 def player_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One clean line per player and game at ``out/player_games``; what cannot be merged is at ``out/quarantine``."""
     out = out or new_work_dir(spark, "player-games")
-    archive = games.player_lines(games.one_document_per_game(classified_documents(spark, root)))
-    work = new_work_dir(spark, "candidate-lines")
-    clean.candidate_lines(archive, typed_lines(spark, root)).write.parquet(work)
-    lines, quarantined = clean.merged_lines(spark.read.parquet(work))
-    for name, rows in (("player_games", lines), ("quarantine", quarantined)):
-        write_seasons(rows, f"{out}/{name}", mode="replace", seasons=range(DEFAULT_FIRST, DEFAULT_LAST + 1),
+    work = new_work_dir(spark, "judged-lines")
+    clean.judged_lines(clean.candidate_lines(newest_lines(spark, root), typed_lines(spark, root))).write.parquet(work)
+    judged = spark.read.parquet(work)
+    for name, rows in (("player_games", judged.where("reason is null").drop("reason")),
+                       ("quarantine", judged.where("reason is not null"))):
+        present = [r[0] for r in rows.select("season").distinct().collect()]
+        write_seasons(rows, f"{out}/{name}", mode="replace", seasons=range(DEFAULT_FIRST, DEFAULT_LAST + 1), present=present,
                       cluster=["game_id"])
     return spark.read.parquet(f"{out}/player_games").select(*BOX_NAMES, "season")
 
 
+def newest_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Player lines of the archive, for a game stored under several paths only those of the document written last.
+
+    Lines are stored typed, so no later step moves whole documents.  The few older
+    documents are stored too, and Spark then sends their paths to the lines.
+    """
+    work = new_work_dir(spark, "archive-lines")
+    docs = games.current_game_documents(read_table(spark, root, "game_files"))
+    games.document_lines(games.classify_games(games.decode_games(docs))).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    games.older_documents(lines.select("path", "stored_at").distinct()).write.parquet(f"{work}/older")
+    return lines.join(spark.read.parquet(f"{work}/older"), "path", "left_anti").where("place is not null")
+
+
 def team_game_log(spark: SparkSession, root: str) -> DataFrame:
     """Every team's games with opponent, score, rest and record going in."""
     return clean.team_game_log(player_games(spark, root), read_table(spark, root, "scoreboard_days"))

@@ -101,3 +101,15 @@ def test_stream_keeps_rejects_and_lines_without_a_season(spark, scratch):
     assert {(r.player_id, r.season) for r in ingest.table(spark).collect()} == {(1, 2000), (4, None)}
     rejects = spark.read.parquet(ingest.rejects_path).collect()
     assert [(r.path, r.reason, r.season) for r in rejects] == [(KEY.format(d=1, g="002"), "unparsable", 2000)]
+
+
+def test_lines_are_moved_once_to_be_judged(spark, scratch):
+    rows = [dict(game_id="1", player_id=1, pts=5, season=2000), dict(game_id="1", player_id=1, pts=6, season=2000), dict(player_id=2)]
+    for name in ("archive", "legacy"):
+        lines(spark, rows).write.parquet(f"{scratch}/{name}")
+    archive, legacy = (spark.read.parquet(f"{scratch}/{name}") for name in ("archive", "legacy"))
+    judged = player_games.judged_lines(player_games.candidate_lines(archive, legacy))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    assert sorted((r.reason, r.pts or 0) for r in judged.collect()) == [
+        ("conflicting_values", 5), ("conflicting_values", 6), ("missing_key", 0), ("missing_key", 0)]
