@@ -87,3 +87,15 @@ def test_similar_seasons_against_all_pairs(spark, monkeypatch, k):
         assert len({(r.other_player_id, r.other_season) for r in rows}) == len(rows)
         assert all(r.other_player_id != key[0] for r in rows)
     assert similar.similar_players(found.limit(0), k).collect() == []
+
+
+def test_cells_of_similar_seasons_grow_in_number_not_in_size(spark, monkeypatch):
+    for name, value in (("SAMPLE_ROWS", 40), ("CENTRES", 4), ("BLOCK_ROWS", 20)):
+        monkeypatch.setattr(similar, name, value)
+    made, search = [], similar._searches
+    monkeypatch.setattr(similar, "_searches", lambda sample, centres, *rest: made.append(len(centres)) or search(sample, centres, *rest))
+    rates = np.random.default_rng(1).normal(size=(1200, len(similar.RATES))).tolist()
+    for n in (300, 1200):
+        found = spark.createDataFrame([(p, 2000, r) for p, r in enumerate(rates[:n])], "player_id int, season int, rates array<double>")
+        assert similar.similar_players(found, 2).count() == 2 * n
+    assert made == [15, 60]
