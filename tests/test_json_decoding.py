@@ -31,6 +31,14 @@ def test_numbers_keep_their_text(spark):
     assert json.loads(payload)["PlayerStats"][0]["FGA"] == "9.50"
 
 
+def test_each_number_keeps_its_text(spark):
+    numbers = ["0", "-0", "7", "-7", "12345678901234567890123", "0.0", "-0.0", "0.5", "0.50", "0.125", "0.1250", "0.001", "0.0001",
+               "100.0", "100.00", "1234567.5", "12345678.5", "0.12345678901234567890", "1e3", "1E-3", "2.50e1"]
+    rows = files(spark, [f'{{"PlayerStats": [{{"FGA" :\t{n}, "FGM": {n}}}]}}' for n in numbers])
+    found = decode_games(rows).select("path", F.col("doc.PlayerStats")[0].alias("p")).orderBy("path").collect()
+    assert [(r.p.FGA, r.p.FGM) for r in found] == [(n, n) for n in numbers]
+
+
 def test_only_one_whole_object_is_a_document(spark):
     good = game_doc([player(1, "Ann")])
     bad = [good + " x", good + good, good + "," + good, good + " ]", good + "}", good[:-1], "", "[]", "null", f"[{good}]",
