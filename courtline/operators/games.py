@@ -74,13 +74,29 @@ def game_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("path", "reason", "season")
 
 
+def _game() -> Column:
+    """What a path says of its game; a path that names none stands for itself."""
+    return F.coalesce(F.nullif(F.regexp_extract("path", r"([^/]*)-[^/]*$", 1), F.lit("")), F.col("path")).alias("game")
+
+
 def older_documents(documents: DataFrame) -> DataFrame:
     """The paths of usable documents whose game was stored later under another path."""
-    game = F.coalesce(F.nullif(F.regexp_extract("path", r"([^/]*)-[^/]*$", 1), F.lit("")), F.col("path"))
-    newest = documents.groupBy(game.alias("game")).agg(F.max(F.struct("stored_at", "path")).alias("v")).select("v.path")
+    newest = documents.groupBy(_game()).agg(F.max(F.struct("stored_at", "path")).alias("v")).select("v.path")
     return documents.select("path").join(newest, "path", "left_anti")
 
 
+def replaced_documents(lines: DataFrame) -> DataFrame:
+    """The numbers of the documents in ``document_lines`` that do not speak for their game.
+
+    The newest version of a path replaces the others, usable or not.  Of the usable
+    ones left, the one written last speaks for the game.
+    """
+    documents = lines.where(F.coalesce("place", F.lit(0)) == 0).select("document", "path", "stored_at", "usable")
+    current = documents.groupBy("path").agg(F.max(F.struct("stored_at", "document", "usable")).alias("v")).select("path", "v.*")
+    newest = current.where("usable").groupBy(_game()).agg(F.max(F.struct("stored_at", "path", "document")).alias("v"))
+    return documents.select("document").join(newest.select("v.document"), "document", "left_anti")
+
+
 def one_document_per_game(classified: DataFrame) -> DataFrame:
     """Usable documents, and of a game stored under several paths only the one written last."""
     usable = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
@@ -104,13 +120,15 @@ def player_lines(classified: DataFrame) -> DataFrame:
 
 
 def document_lines(classified: DataFrame) -> DataFrame:
-    """The same rows with the ``path`` and ``stored_at`` of their document and their ``place`` in it.
+    """The same rows with their ``place`` in their document, and the document's number, ``path`` and ``stored_at``.
 
-    A document without players has one row, whose place is null.
+    A document that is not ``usable`` or has no players has one row, whose place is null.
     """
-    kept = classified.where(F.col("reason").isNull() & F.col("all_star").isNull())
-    return _typed_players(kept.select("path", "stored_at", "season", "home", F.posexplode_outer("players").alias("place", "p")),
-                          "path", "stored_at", "place")
+    usable = F.col("reason").isNull() & F.col("all_star").isNull()
+    documents = classified.select("path", "stored_at", "season", "home", usable.alias("usable"), F.when(usable, F.col("players")).alias("players"),
+                                  F.monotonically_increasing_id().alias("document"))
+    carried = ["document", "path", "stored_at", "usable"]
+    return _typed_players(documents.select("season", "home", *carried, F.posexplode_outer("players").alias("place", "p")), *carried, "place")
 
 
 def _typed_players(flat: DataFrame, *carried: str) -> DataFrame:

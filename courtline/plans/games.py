@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.paths import is_game_json
 from courtline.functions.payloads import encode_payload
 from courtline.operators import comparison, games, player_games as clean, quality, ratings
 from courtline.operators.bios import current_listings, decode_bios
@@ -165,15 +166,16 @@ def player_games(spark: SparkSession, root: str, out: str | None = None) -> Data
 def newest_lines(spark: SparkSession, root: str) -> DataFrame:
     """Player lines of the archive, for a game stored under several paths only those of the document written last.
 
-    Lines are stored typed, so no later step moves whole documents.  The few older
-    documents are stored too, and Spark then sends their paths to the lines.
+    Every stored version is decoded where it is read and its lines are stored typed,
+    so no step moves whole documents.  The few replaced documents are stored too,
+    and Spark then sends their numbers to the lines.
     """
     work = new_work_dir(spark, "archive-lines")
-    docs = games.current_game_documents(read_table(spark, root, "game_files"))
+    docs = read_table(spark, root, "game_files").select("path", "stored_at", "body").where(is_game_json("path"))
     games.document_lines(games.classify_games(games.decode_games(docs))).write.parquet(f"{work}/lines")
     lines = spark.read.parquet(f"{work}/lines")
-    games.older_documents(lines.select("path", "stored_at").distinct()).write.parquet(f"{work}/older")
-    return lines.join(spark.read.parquet(f"{work}/older"), "path", "left_anti").where("place is not null")
+    games.replaced_documents(lines).write.parquet(f"{work}/replaced")
+    return lines.where("place is not null").join(spark.read.parquet(f"{work}/replaced"), "document", "left_anti")
 
 
 def team_game_log(spark: SparkSession, root: str) -> DataFrame:

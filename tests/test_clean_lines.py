@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from courtline.operators import bios, corrections, games, player_games, quality
+from courtline.plans.games import newest_lines
 from courtline.schemas import BOX_TABLE
 from courtline.streaming.game_ingest import GameIngest
 from tests.rows import game_doc, game_files, player, ts
@@ -113,3 +114,20 @@ def test_lines_are_moved_once_to_be_judged(spark, scratch):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
     assert sorted((r.reason, r.pts or 0) for r in judged.collect()) == [
         ("conflicting_values", 5), ("conflicting_values", 6), ("missing_key", 0), ("missing_key", 0)]
+
+
+def test_documents_are_decoded_where_they_are_read(spark, scratch):
+    # Made-up documents: a damaged newer version, a copy, an older version and a game under two paths.
+    key = KEY.format(d=1, g="{}")
+    ann = game_doc([player(1, "Ann"), player(2, "Bo")])
+    rows = [(key.format("001"), ts(1), ann), (key.format("001"), ts(2), "{"),
+            (key.format("002"), ts(1), ann), (key.format("002"), ts(2), game_doc([player(3, "Cy")])),
+            (key.format("002"), ts(2), game_doc([player(3, "Cy")])),
+            (key.format("003"), ts(2), game_doc([player(4, "Dee")])), (KEY.format(d=2, g="003"), ts(1), ann),
+            (key.format("004"), ts(1), ann), (key.format("004") + ".tmp", ts(3), ann),
+            (key.format("005"), ts(1), ann), (KEY.format(d=2, g="005"), ts(2), game_doc([]))]
+    game_files(spark, rows).write.parquet(f"{scratch}/game_files.parquet")
+    assert sorted((r.path[-17:-12], r.stored_at.day, r.player_id) for r in newest_lines(spark, scratch).collect()) == [
+        ("1/002", 2, 3), ("1/003", 2, 4), ("1/004", 1, 1), ("1/004", 1, 2)]
+    decoded = games.document_lines(games.classify_games(games.decode_games(spark.read.parquet(f"{scratch}/game_files.parquet"))))
+    assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
