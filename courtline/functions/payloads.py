@@ -39,9 +39,9 @@ def _decode(body: Column, document: T.StructType) -> Column:
         (F.size(r) == 2) & (F.get(r, F.lit(1))[PARSED_TO_END] == "yes"), F.get(r, F.lit(0)))), F.lit(0))
 
 
-def decode_game_document(body) -> Column:
+def decode_game_document(body, document: T.StructType = GAME_DOCUMENT) -> Column:
     """Struct of TeamStats and PlayerStats with text leaves; null unless the body is one whole JSON object."""
-    return _decode(_col(body), GAME_DOCUMENT)
+    return _decode(_col(body), document)
 
 
 def decode_bio_document(body) -> Column:

@@ -15,7 +15,10 @@ TEXT_COUNTS = ("min", "fga", "team_id", "plus_minus")
 
 def full_types(table: DataFrame) -> DataFrame:
     """Cast the four text count columns of a typed box table with the lenient integer rule."""
-    return table.select(*[lenient_int(c).alias(c) if c in TEXT_COUNTS else F.col(c) for c in table.columns])
+    # As one array they do not make the projection that typed the other columns too large for the JIT compiler.
+    counts = F.transform(F.array(*[F.col(c).cast("string") for c in TEXT_COUNTS]), lenient_int)
+    return table.select("*", counts.alias("_counts")).select(
+        *[F.get("_counts", F.lit(TEXT_COUNTS.index(c))).alias(c) if c in TEXT_COUNTS else F.col(c) for c in table.columns])
 
 
 def type_box_lines(text: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtline.functions.casts import minutes_played, select_typed
 from courtline.functions.paths import home_code, is_game_json, season_from_path
 from courtline.functions.payloads import decode_game_document
 from courtline.operators.versions import latest_versions
-from courtline.schemas import BOX_COLUMNS
+from courtline.schemas import BOX_COLUMNS, GAME_DOCUMENT
 
 # Reasons a stored game document cannot be used, in order of precedence.
 REJECT_REASONS = ("unparsable", "no_team_stats", "no_player_stats")
@@ -33,10 +34,10 @@ def current_game_documents(files: DataFrame, first: int | None = None, last: int
     return latest_versions(docs, "path")
 
 
-def decode_games(docs: DataFrame) -> DataFrame:
+def decode_games(docs: DataFrame, document: StructType = GAME_DOCUMENT) -> DataFrame:
     """Add the decoded document ``doc`` and the reject ``reason`` (null when usable)."""
     # Unpacking from an array keeps filters above this step, so each body is parsed once.
-    decoded = docs.withColumn("doc", F.explode(F.array(decode_game_document("body"))))
+    decoded = docs.withColumn("doc", F.explode(F.array(decode_game_document("body", document))))
     d = F.col("doc")
     team_stats = d["TeamStats"]
     reason = (

@@ -36,6 +36,12 @@ def _group(*keys: str) -> WindowSpec:
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """The lines, each with whether it is ``alone``: the only one of a known player in a known game."""
+    known = F.col("game_id").isNotNull() & F.col("player_id").isNotNull()
+    return lines.withColumn("alone", known & (F.count(F.lit(1)).over(_group(*KEYS)) == 1))
+
+
 def judged_lines(lines: DataFrame) -> DataFrame:
     """One line per game and player, and the lines that cannot be merged, which have a ``reason``.
 

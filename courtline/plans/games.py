@@ -17,7 +17,7 @@ from courtline.operators.bios import current_listings, decode_bios
 from courtline.operators.versions import latest_versions
 from courtline.plans.careers import typed_lines
 from courtline.plans.sqlparts import BUILT_LINES_CTE, CLASSIFIED_DOCS_CTE, TYPED_LINES_CTE
-from courtline.schemas import BOX_NAMES
+from courtline.schemas import BOX_NAMES, LINES_DOCUMENT
 from courtline.sources.archive import archive_payloads, publish_dataset as publish_table, read_archive
 from courtline.sources.csv import read_box_csv, write_box_csv
 from courtline.sources.raw import read_table
@@ -153,9 +153,14 @@ def player_games(spark: SparkSession, root: str, out: str | None = None) -> Data
     """One clean line per player and game at ``out/player_games``; what cannot be merged is at ``out/quarantine``."""
     out = out or new_work_dir(spark, "player-games")
     work = new_work_dir(spark, "judged-lines")
-    clean.judged_lines(clean.candidate_lines(newest_lines(spark, root), typed_lines(spark, root))).write.parquet(work)
-    judged = spark.read.parquet(work)
-    for name, rows in (("player_games", judged.where("reason is null").drop("reason")),
+    lines = clean.candidate_lines(newest_lines(spark, root), typed_lines(spark, root))
+    clean.counted_lines(lines).write.parquet(f"{work}/counted")
+    counted = spark.read.parquet(f"{work}/counted")
+    # Most lines have no copy to be compared with.
+    clean.judged_lines(counted.where("not alone").drop("alone")).write.parquet(f"{work}/judged")
+    judged = spark.read.parquet(f"{work}/judged")
+    merged = judged.where("reason is null").drop("reason")
+    for name, rows in (("player_games", counted.where("alone").drop("alone").unionByName(merged)),
                        ("quarantine", judged.where("reason is not null"))):
         present = [r[0] for r in rows.select("season").distinct().collect()]
         write_seasons(rows, f"{out}/{name}", mode="replace", seasons=range(DEFAULT_FIRST, DEFAULT_LAST + 1), present=present,
@@ -172,7 +177,7 @@ def newest_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     work = new_work_dir(spark, "archive-lines")
     docs = read_table(spark, root, "game_files").select("path", "stored_at", "body").where(is_game_json("path"))
-    games.document_lines(games.classify_games(games.decode_games(docs))).write.parquet(f"{work}/lines")
+    games.document_lines(games.classify_games(games.decode_games(docs, LINES_DOCUMENT))).write.parquet(f"{work}/lines")
     lines = spark.read.parquet(f"{work}/lines")
     games.replaced_documents(lines).write.parquet(f"{work}/replaced")
     return lines.where("place is not null").join(spark.read.parquet(f"{work}/replaced"), "document", "left_anti")

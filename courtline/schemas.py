@@ -115,6 +115,12 @@ GAME_DOCUMENT = T.StructType([
     T.StructField("PlayerStats", T.ArrayType(PLAYER_STAT)),
 ])
 
+# The part of a game document that the box-score lines are made from.
+LINES_DOCUMENT = T.StructType([
+    T.StructField("TeamStats", T.ArrayType(_text_struct(["TEAM_CITY"]))),
+    T.StructField("PlayerStats", T.ArrayType(_text_struct([key for _, key, _ in BOX_COLUMNS if key]))),
+])
+
 BIO_DOCUMENT = T.StructType([
     T.StructField("LeagueDashPlayerBioStats", T.ArrayType(BIO_ENTRY)),
 ])

@@ -1,12 +1,14 @@
 """Clean player lines, the team log, corrections and checks on made-up games, with expected rows worked out by hand."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from courtline.operators import bios, corrections, games, player_games, quality
-from courtline.plans.games import newest_lines
-from courtline.schemas import BOX_TABLE
+from courtline.operators.box_lines import full_types, type_box_lines
+from courtline.plans.games import newest_lines, player_games as clean_table
+from courtline.schemas import BOX_NAMES, BOX_TABLE, BOX_TEXT
 from courtline.streaming.game_ingest import GameIngest
 from tests.rows import game_doc, game_files, player, ts
 
@@ -131,3 +133,31 @@ def test_documents_are_decoded_where_they_are_read(spark, scratch):
         ("1/002", 2, 3), ("1/003", 2, 4), ("1/004", 1, 1), ("1/004", 1, 2)]
     decoded = games.document_lines(games.classify_games(games.decode_games(spark.read.parquet(f"{scratch}/game_files.parquet"))))
     assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_lines_with_copies_are_compared(spark, scratch):
+    def line(**values):
+        return tuple(values.get(c, "") for c in BOX_NAMES) + (2000,)
+
+    game_files(spark, [(KEY.format(d=1, g="001"), ts(1), game_doc([player(1, "Ann", game_id="001", pts=5)]))]).write.parquet(
+        f"{scratch}/game_files.parquet")
+    rows = [line(game_id="001", player_id="2", pts="9"), line(game_id="002", player_id="1", pts="7"),
+            line(game_id="002", player_id="2", pts="7"), line(game_id="002", player_id="2", reb="3"),
+            line(game_id="002", player_id="3", pts="7"), line(game_id="002", player_id="3", pts="8"), line(game_id="002")]
+    spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in BOX_NAMES) + ", season int").write.parquet(
+        f"{scratch}/box_lines.parquet")
+    clean = clean_table(spark, scratch, f"{scratch}/out")
+    assert sorted((r.game_id, r.player_id, r.pts, r.reb) for r in clean.collect()) == [
+        ("001", 1, 5, 5), ("002", 1, 7, None), ("002", 2, 7, 3)]
+    assert sorted((r.reason, r.pts or 0) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == [
+        ("conflicting_values", 7), ("conflicting_values", 8), ("missing_key", 0)]
+    counted = player_games.counted_lines(full_types(lines(spark, [dict(game_id="1", player_id=1), dict(game_id="1"), dict(player_id=1)])))
+    assert sorted(r.alone for r in counted.collect()) == [False, False, True]
+
+
+def test_typing_compiles_to_small_methods(spark, scratch, capsys):
+    spark.createDataFrame([], BOX_TEXT).write.parquet(f"{scratch}/text")
+    full_types(type_box_lines(spark.read.parquet(f"{scratch}/text"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves methods beyond 8,000 bytes to its interpreter.
+    assert sizes and max(sizes) < 8000
