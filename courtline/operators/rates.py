@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 SUMMED = ["min", "fgm", "fga", "fg3m", "ftm", "fta", "oreb", "dreb", "reb", "ast", "stl", "blk", "to", "pts"]
 LATEST_GAMES = 5
 
+# What a player's rates need of the player's own line, the team's and the opponent's.
+RATED = {
+    "p": ("line", ["min", "fgm", "fga", "fta", "oreb", "dreb", "ast", "to", "pts"]),
+    "t": ("own", ["min", "fgm", "fga", "fta", "oreb", "dreb", "to"]),
+    "o": ("other", ["oreb", "dreb"]),
+}
 
-def _sums(prefix: str = "") -> list[Column]:
-    return [F.coalesce(F.sum(prefix + c), F.lit(0)).alias(c) for c in SUMMED]
+
+def _sums(prefix: str = "", columns: list[str] = SUMMED) -> list[Column]:
+    return [F.coalesce(F.sum(prefix + c), F.lit(0)).alias(c) for c in columns]
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -39,10 +46,10 @@ def player_season_rates(lines: DataFrame) -> DataFrame:
     Rates compare the player with the team and its opponent in the same games.
     A rate is null where there is nothing to compare with.
     """
-    played = lines.where(F.col("min") > 0).select("game_id", "team_abbreviation", "player_id", F.struct(*SUMMED).alias("line"))
+    played = lines.where(F.col("min") > 0).select("game_id", "team_abbreviation", "player_id", F.struct(*RATED["p"][1]).alias("line"))
     sums = (played.join(both_sides(lines), ["game_id", "team_abbreviation"]).groupBy("player_id", "season")
             .agg(F.count(F.lit(1)).alias("games"),
-                 *[F.struct(*_sums(f"{side}.")).alias(name) for side, name in (("line", "p"), ("own", "t"), ("other", "o"))]))
+                 *[F.struct(*_sums(f"{side}.", columns)).alias(name) for name, (side, columns) in RATED.items()]))
     p, t, o = F.col("p"), F.col("t"), F.col("o")
     # The minutes that one of the five places on court lasted.
     place = t["min"] / 5

@@ -171,3 +171,10 @@ def test_no_lines(tables):
     for empty in (rates.player_season_rates(lines), rates.team_stats(lines), rates.player_game_features(lines, log),
                   player_impact(lines, log)):
         assert empty.collect() == []
+
+
+def test_rates_sum_only_what_they_use(tables):
+    plan = rates.player_season_rates(*tables[:1])._jdf.queryExecution().optimizedPlan().toString()
+    # The latest step is the first line that sums up.
+    summed = next(line for line in plan.splitlines() if "Aggregate [player_id" in line)
+    assert "oreb" in summed and "blk" not in summed and "stl" not in summed
