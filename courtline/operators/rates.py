@@ -102,7 +102,9 @@ def player_game_features(lines: DataFrame, log: DataFrame) -> DataFrame:
               .rowsBetween(1 - LATEST_GAMES, Window.currentRow))
     before = earlier_days.partitionBy("season", "player_id")
     rows = (lines.select("game_id", "team_abbreviation", "player_id", "pts", "min")
-            .join(games, ["game_id", "team_abbreviation"]).withColumn("form", F.avg("pts").over(latest)))
+            .join(games, ["game_id", "team_abbreviation"])
+            # All windows below split a player's season at most further, so the rows move only once for them.
+            .repartition("season", "player_id").withColumn("form", F.avg("pts").over(latest)))
     return rows.select(
         "game_id", "player_id", "season", "game_date", "team_abbreviation", "opponent", "home", "pts",
         F.count("pts").over(before).alias("games_before"), F.avg("pts").over(before).alias("ppg_before"),

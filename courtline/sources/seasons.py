@@ -51,6 +51,11 @@ def _season_exists(spark: SparkSession, path: str, season: int) -> bool:
     return has_data(spark, f"{path}/season={season}")
 
 
+def _write_empty(df: DataFrame, path: str, season: int) -> None:
+    """Leave ``season`` without rows, but with the columns of ``df``."""
+    df.select(*[c for c in df.columns if c != "season"]).limit(0).write.mode("overwrite").parquet(f"{path}/season={season}")
+
+
 def write_seasons(
     df: DataFrame,
     path: str,
@@ -72,11 +77,21 @@ def write_seasons(
     With ``in_order`` that order also holds from one file of a season to the next.
     ``staging`` names the folder for the staged rows (default: a fresh work folder).
 
-    Unless the caller already knows which seasons hold rows (``present``), the rows
-    are first written once to a staging table in the shared work folder, so the
-    plan runs once and a lost executor only reruns its own tasks.
+    Unless the caller already knows which seasons hold rows (``present``), or nothing is
+    stored at ``path`` yet, the rows are first written once to a staging table in the
+    shared work folder, so the plan runs once and a lost executor only reruns its own tasks.
     """
     spark = df.sparkSession
+    if mode not in ("error", "append", "replace"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if present is None and staging is None and not in_order and not has_data(spark, path):
+        # There are no seasons to clash with or to empty.
+        data = df if cluster is None else cluster_by_season(df, *cluster)
+        data.write.mode("append").partitionBy("season").parquet(path)
+        found = [r[0] for r in spark.read.schema(df.schema).parquet(path).select("season").distinct().collect()]
+        if mode == "replace" and not found:
+            _write_empty(df, path, min(seasons or [0], default=0))
+        return sorted(s for s in found if s is not None)
     if present is None:
         staging = staging or new_work_dir(spark, "stage")
         df.write.mode("overwrite").partitionBy("season").parquet(staging)
@@ -102,12 +117,9 @@ def write_seasons(
         if present:
             (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season").parquet(path))
-        empty = df.select(*[c for c in df.columns if c != "season"]).limit(0)
         without_rows = sorted(set(seasons or []) - set(written))
         stale = [s for s in without_rows if _season_exists(spark, path, s)]
         # One empty season keeps a table without any rows readable.
         for season in stale or ([] if present or has_data(spark, path) else without_rows[:1] or [0]):
-            empty.write.mode("overwrite").parquet(f"{path}/season={season}")
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
+            _write_empty(df, path, season)
     return written

@@ -173,6 +173,12 @@ def test_no_lines(tables):
         assert empty.collect() == []
 
 
+def test_features_move_a_players_season_once(tables):
+    plan = rates.player_game_features(*tables)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(season" in line and "player_id" in line]
+    assert len(moves) == 1
+
+
 def test_rates_sum_only_what_they_use(tables):
     plan = rates.player_season_rates(*tables[:1])._jdf.queryExecution().optimizedPlan().toString()
     # The latest step is the first line that sums up.

@@ -1,5 +1,6 @@
 """Writers and readers: CSV round trips, season replacement, the archive and payload encoding."""
 
+import glob
 import json
 import os
 
@@ -13,6 +14,7 @@ from courtline.sources import (archive_payloads, publish_dataset, read_archive,
 from courtline.sources.archive import compare_copy
 from courtline.functions.payloads import encode_payload
 from courtline.schemas import BOX_NAMES, BOX_TEXT
+from courtline.workspace import checkpoint_root
 from tests.rows import game_doc, game_files, golden_box_lines, player, ts
 
 
@@ -131,3 +133,14 @@ def test_append_adds_rows_to_existing_seasons(spark, scratch):
     write_seasons(table.where(F.col("player_name") == "Ash"), path, mode="append")
     assert read_seasons(spark, path, [2000]).count() == 14
     assert read_seasons(spark, path, [1999]).count() == 0
+
+
+def test_a_new_table_is_written_once(spark, scratch):
+    def staged():
+        return glob.glob(f"{checkpoint_root(spark)}/courtline/stage-*")
+
+    table, before = type_box_lines(golden_box_lines(spark)), staged()
+    assert write_seasons(table, f"{scratch}/new", mode="replace", seasons=[1999, 2000], cluster=["game_id"]) == [2000]
+    assert staged() == before and read_seasons(spark, f"{scratch}/new").count() == 11
+    assert write_seasons(table.limit(0), f"{scratch}/none", mode="replace", seasons=[1999, 2000]) == []
+    assert spark.read.parquet(f"{scratch}/none").count() == 0
