archive_game_payloads: write a new archive directly

Symptom: Archiving 31,860 payloads read 96,808 rows, about three times the input.
Evidence: All merged records were first written as JSON to a staging folder, then read and written again. Only an archive that already has records needs this, as they are read while their seasons are replaced.
Fix: Records go straight into an archive where nothing is stored yet. Merging into an existing one works as before.
Effect: at 1 GB of input CPU 345 -> 262 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 3.95 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 472 -> 303 MB; at 6 GB of input CPU 1233 -> 926 s, shuffle 10.38 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 45.46 -> 23.72 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 673 -> 673 MB; with hot keys, at 1 GB of input CPU 331 -> 240 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 3.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 472 -> 303 MB.

@@ -28,7 +28,7 @@ ARCHIVE_SCHEMA = T.StructType([
 def _latest_per_key(df: DataFrame) -> DataFrame:
     """One row per key with the greatest stored_at; rows equal in both are copies."""
     newest = F.max(F.struct("stored_at", "payload", "season")).alias("v")
-    return df.groupBy("key").agg(newest).select("key", "v.stored_at", "v.payload", "v.season")
+    return df.groupBy("key").agg(newest).select("key", "v.payload", "v.stored_at", "v.season")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -50,16 +50,20 @@ def archive_payloads(docs: DataFrame, path: str) -> None:
         "stored_at",
         F.nullif(F.get(F.split("path", "/"), 1), F.lit("")).alias("season"),
     )
-    if has_data(spark, path):
+    archived = has_data(spark, path)
+    if archived:
         # A list of seasons lets the scan skip the folders of all others.
         touched = [r.season for r in incoming.select("season").distinct().collect()]
         named = F.col("season").isin([s for s in touched if s is not None])
         current = read_archive(spark, path).where(named | F.col("season").isNull() if None in touched else named)
         incoming = incoming.unionByName(current)
     merged = _latest_per_key(incoming)
-    staging = new_work_dir(spark, "archive-stage")
-    merged.write.options(**TIME_FORMAT).partitionBy("season").json(staging)
-    (cluster_by_season(read_archive(spark, staging)).write.mode("overwrite").options(**TIME_FORMAT)
+    if archived:
+        # Records read from the archive are kept elsewhere while its seasons are replaced.
+        staging = new_work_dir(spark, "archive-stage")
+        merged.write.options(**TIME_FORMAT).partitionBy("season").json(staging)
+        merged = read_archive(spark, staging)
+    (cluster_by_season(merged).write.mode("overwrite").options(**TIME_FORMAT)
      .option("partitionOverwriteMode", "dynamic").partitionBy("season").json(path))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtline.operators.games import classify_games, decode_games, one_document_per_game, player_lines
 from courtline.operators.seasons import team_season_totals
 from courtline.schemas import BOX_NAMES
+from courtline.sources import archive
 from courtline.sources.archive import archive_payloads, publish_dataset, read_archive
 from courtline.sources.csv import read_box_csv, write_box_csv
 from tests.rows import game_doc, game_files, golden_box_lines, player, ts
@@ -31,6 +32,22 @@ def test_the_archive_keeps_microseconds_and_keys_without_a_season(spark, scratch
         ("a/2000/x", "new"), ("lone", "kept"), ("other", "more")}
 
 
+def test_a_new_archive_is_written_once(spark, scratch, monkeypatch):
+    staged, new_work_dir = [], archive.new_work_dir
+    monkeypatch.setattr(archive, "new_work_dir", lambda spark, label: staged.append(label) or new_work_dir(spark, label))
+    at = dt.datetime(2000, 1, 1, 0, 0, 0, 400)
+    rows = [("a/2000/x", at, "old"), ("a/2000/x", ts(2), 'new "é"\n\u2028'), ("a/2000/x", ts(2), 'new "é"\n\u2028'), ("a//y", at, ""),
+            ("a/20 0=%/z", at, None), (None, at, "lost"), ("lone", None, "kept")]
+    expected = {("a/2000/x", 'new "é"\n\u2028', ts(2), "2000"), ("a//y", "", at, None), ("a/20 0=%/z", None, at, "20 0=%"),
+                (None, "lost", at, None), ("lone", "kept", None, None)}
+    for path, runs in (("a", [rows]), ("b", [[], rows, rows[:2]])):
+        for run in runs:
+            archive_payloads(game_files(spark, run), f"{scratch}/{path}")
+        found = read_archive(spark, f"{scratch}/{path}").select("key", "payload", "stored_at", "season").collect()
+        assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    assert len(staged) == 2
+
+
 def test_publishing_refuses_a_target_with_other_seasons(spark, scratch):
     for name, seasons in (("source", [2000]), ("target", [2000, 2001])):
         rows = spark.createDataFrame([(1, s) for s in seasons], "pts int, season int")
