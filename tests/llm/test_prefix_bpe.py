@@ -1,5 +1,6 @@
 """Ids and decoded texts against the tokenizers library."""
 
+import itertools
 import os
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+from courtline.llm import prefix_bpe
 from courtline.llm.prefix_bpe import encoded
 
 
@@ -38,3 +40,20 @@ def test_given_documents(spark, data_root, vocabulary):
 
 def test_no_texts(spark, vocabulary):
     assert spark.createDataFrame([], "text string").select(encoded(F.col("text"), vocabulary)).collect() == []
+
+
+def test_ascii_texts_are_split_like_others():
+    characters = [chr(i) for i in range(128) if not chr(i).isupper()]
+    text = " ".join(map("".join, itertools.product(characters, repeat=2))) + " ''s 'start 're've'm'll'd'l a'tb 12'34"
+    assert prefix_bpe.ASCII_WORD.findall(text) == prefix_bpe.WORD.findall(text)
+
+
+def test_known_words_are_not_encoded_again_when_the_memory_is_full(vocabulary, monkeypatch):
+    monkeypatch.setattr(prefix_bpe, "WORDS_REMEMBERED", 6)
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = prefix_bpe.PrefixEncoder(file.read())
+    fresh, encode = [], encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: (fresh.append(sorted(words)), encode(words)))
+    first, _ = [list(encoder.encode_texts([text])) for text in ("winter harbour", "summer harbour winter")]
+    assert fresh == [["harbour", "winter"], ["summer"]] and "harbour" in encoder.ids_of
+    assert list(encoder.encode_texts(["winter harbour"])) == first
